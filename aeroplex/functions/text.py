@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Java's "$" would also accept a trailing line break, hence "\z".
 INTEGER_TEXT = r"^-?[0-9]+\z"
 # Decimal text: an optional sign, digits and an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _INTEGER_RE = re.compile(r"-?[0-9]+")
 

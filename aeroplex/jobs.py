@@ -22,7 +22,9 @@ from aeroplex.operators.triangles import triangle_counts
 from aeroplex.plans import rankings, reports, routemaps
 from aeroplex.session import Scratch
 from aeroplex.sources.sinks import write_json_array
-from aeroplex.sources.tables import read_airport_master, read_flights
+from aeroplex.sources import csv_lines
+from aeroplex.sources.deliveries import DeliveryStore
+from aeroplex.sources.tables import read_airport_master, read_flights, read_landing_lines
 from aeroplex.functions.records import ranking_json
 
 # Route-map filters used when a job is run without explicit parameters:
@@ -291,3 +293,43 @@ def export_ranking_json(ranked: DataFrame, path: str, scratch: Scratch) -> None:
     """Write any ``position``/airport-record/``value`` table as a JSON array."""
     records = ranked.select("position", ranking_json().alias("json"))
     write_json_array(records, "json", path, scratch, seq_col="position")
+
+
+# --- ingest of delivered CSV files -------------------------------------------------
+
+def flight_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flights parsed from the latest delivery of every flight file."""
+    return csv_lines.flight_csv_ingest(read_landing_lines(spark, data_dir))
+
+
+def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight lines that cannot be loaded, with the reason."""
+    return csv_lines.flight_line_quarantine(read_landing_lines(spark, data_dir))
+
+
+def airport_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed airports parsed from the latest delivery of every airport file."""
+    return csv_lines.airport_csv_ingest(read_landing_lines(spark, data_dir))
+
+
+def _replay_deliveries(spark: SparkSession, data_dir: str, label: str, track_degrees: bool,
+                       state_dir: str | None) -> DeliveryStore:
+    """Apply all landed deliveries to a store (a fresh one under the checkpoint dir by default)."""
+    root = state_dir or Scratch(spark, label).root
+    store = DeliveryStore(spark, root, track_degrees=track_degrees)
+    store.apply(read_landing_lines(spark, data_dir))
+    return store
+
+
+def delivery_reload(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Flights table kept current by applying deliveries in order.
+
+    With ``state_dir`` the store persists between runs: rerunning applies only
+    deliveries that landed since, and a restart repeats nothing.
+    """
+    return _replay_deliveries(spark, data_dir, "delivery-reload", False, state_dir).flights()
+
+
+def delivery_degree_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per-airport arrivals and departures merged delivery by delivery."""
+    return _replay_deliveries(spark, data_dir, "delivery-degrees", True, state_dir).degrees()
