@@ -20,11 +20,12 @@ from aeroplex.operators.paths import hop_distances
 from aeroplex.operators.ranking import rank_by_value, rank_within_groups
 from aeroplex.operators.triangles import triangle_counts
 from aeroplex.plans import rankings, reports, routemaps
+from aeroplex.plans import requests as requests_plan
 from aeroplex.session import Scratch
 from aeroplex.sources.sinks import write_json_array
 from aeroplex.sources import csv_lines
 from aeroplex.sources.deliveries import DeliveryStore
-from aeroplex.sources.tables import read_airport_master, read_flights, read_landing_lines
+from aeroplex.sources.tables import read_airport_master, read_flights, read_landing_lines, read_route_requests
 from aeroplex.functions.records import ranking_json
 
 # Route-map filters used when a job is run without explicit parameters:
@@ -333,3 +334,28 @@ def delivery_reload(spark: SparkSession, data_dir: str, state_dir: str | None =
 def delivery_degree_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-airport arrivals and departures merged delivery by delivery."""
     return _replay_deliveries(spark, data_dir, "delivery-degrees", True, state_dir).degrees()
+
+
+# --- logged requests ------------------------------------------------------------------
+
+def command_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and output file of every logged request."""
+    return requests_plan.command_dispatch(read_route_requests(spark, data_dir))
+
+
+def request_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights kept by every valid logged route-map request, answered at once."""
+    return requests_plan.request_batch_counts(_graph(spark, data_dir), read_route_requests(spark, data_dir))
+
+
+def request_route_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Route-map segments of every valid logged route-map request.
+
+    With ``output_dir`` the segments are written partitioned by request_id,
+    so each request's map is fetched from its own folder.
+    """
+    segments = requests_plan.request_route_maps(_graph(spark, data_dir), read_route_requests(spark, data_dir))
+    if output_dir is not None:
+        target = _out(output_dir, "route_maps")
+        segments.repartition("request_id").write.mode("overwrite").partitionBy("request_id").parquet(target)
+    return segments
