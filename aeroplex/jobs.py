@@ -18,6 +18,7 @@ from aeroplex.operators.graph import FlightGraph, airports_by_code, endpoint_cou
 from aeroplex.operators.pagerank import delta_pagerank, normalized
 from aeroplex.operators.paths import hop_distances
 from aeroplex.operators.ranking import rank_by_value, rank_within_groups
+from aeroplex.operators import sketches
 from aeroplex.operators.triangles import triangle_counts
 from aeroplex.plans import rankings, reports, routemaps
 from aeroplex.plans import requests as requests_plan
@@ -359,3 +360,29 @@ def request_route_maps(spark: SparkSession, data_dir: str, output_dir: str | Non
         target = _out(output_dir, "route_maps")
         segments.repartition("request_id").write.mode("overwrite").partitionBy("request_id").parquet(target)
     return segments
+
+
+# --- approximate answers -------------------------------------------------------------
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_routes(_graph(spark, data_dir).edges)
+
+
+def approx_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_vertex_count(_graph(spark, data_dir).edges)
+
+
+def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distance_quantiles(_graph(spark, data_dir).edges)
+
+
+def approx_heavy_hitter_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_airports(_graph(spark, data_dir).edges)
+
+
+def approx_route_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_route_flight_counts(_graph(spark, data_dir).edges)
+
+
+def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_triangle_total(_graph(spark, data_dir).edges)
