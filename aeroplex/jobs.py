@@ -20,7 +20,7 @@ from aeroplex.operators.paths import hop_distances
 from aeroplex.operators.ranking import rank_by_value, rank_within_groups
 from aeroplex.operators import sketches
 from aeroplex.operators.triangles import triangle_counts
-from aeroplex.plans import rankings, reports, routemaps
+from aeroplex.plans import learning, rankings, reports, routemaps
 from aeroplex.plans import requests as requests_plan
 from aeroplex.session import Scratch
 from aeroplex.sources.sinks import write_json_array
@@ -386,3 +386,15 @@ def approx_route_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_triangle_total(_graph(spark, data_dir).edges)
+
+
+# --- learned models ---------------------------------------------------------------------
+
+def cancellation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation probability of flights on days 21+ learned from days 1-20."""
+    return learning.cancellation_classifier(read_flights(spark, data_dir))
+
+
+def arrival_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay of flights on days 21+ learned from days 1-20."""
+    return learning.arrival_delay_regressor(read_flights(spark, data_dir))
