@@ -29,8 +29,9 @@ from aeroplex.sources.deliveries import DeliveryStore
 from aeroplex.sources.tables import read_airport_master, read_flights, read_landing_lines, read_route_requests
 from aeroplex.functions.records import ranking_json
 
-# Route-map filters used when a job is run without explicit parameters:
-# March 2008 flights longer than 500 miles, every state.
+# Route-map filters used when a job is run without any filter parameter:
+# March 2008 flights longer than 500 miles, every state. When some filters
+# are given, the others are off.
 DEFAULT_FILTER = {"year": "2008", "month": "3", "day_of_month": "", "day_of_week": "",
                   "state": "ALL", "distance": "500"}
 
@@ -40,9 +41,9 @@ def _graph(spark: SparkSession, data_dir: str) -> FlightGraph:
 
 
 def _filter(params: dict) -> RouteFilter:
-    merged = dict(DEFAULT_FILTER)
-    merged.update({k: v for k, v in params.items() if k in DEFAULT_FILTER})
-    return RouteFilter.of(**merged)
+    """The job's filters: ``DEFAULT_FILTER`` when none are given, else exactly those given."""
+    given = {k: v for k, v in params.items() if k in DEFAULT_FILTER}
+    return RouteFilter.of(**(given if given else DEFAULT_FILTER))
 
 
 def _out(output_dir: str | None, name: str) -> str | None:
