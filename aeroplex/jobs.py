@@ -300,9 +300,20 @@ def export_ranking_json(ranked: DataFrame, path: str, scratch: Scratch) -> None:
 
 # --- ingest of delivered CSV files -------------------------------------------------
 
-def flight_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flights parsed from the latest delivery of every flight file."""
-    return csv_lines.flight_csv_ingest(read_landing_lines(spark, data_dir))
+def flight_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed flights parsed from the latest delivery of every flight file.
+
+    With ``output_dir`` the accepted rows are written as the ``flights``
+    table and the rejected lines, with their reason, as ``flights_quarantine``.
+    """
+    lines = read_landing_lines(spark, data_dir)
+    flights = csv_lines.flight_csv_ingest(lines)
+    if output_dir is not None:
+        flights.write.mode("overwrite").parquet(_out(output_dir, "flights"))
+        csv_lines.flight_line_quarantine(lines).write.mode("overwrite").parquet(
+            _out(output_dir, "flights_quarantine"))
+        return spark.read.parquet(_out(output_dir, "flights"))
+    return flights
 
 
 def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,9 +321,20 @@ def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.flight_line_quarantine(read_landing_lines(spark, data_dir))
 
 
-def airport_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed airports parsed from the latest delivery of every airport file."""
-    return csv_lines.airport_csv_ingest(read_landing_lines(spark, data_dir))
+def airport_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed airports parsed from the latest delivery of every airport file.
+
+    With ``output_dir`` the accepted rows are written as the ``airports``
+    table and the rejected lines as ``airports_quarantine``.
+    """
+    lines = read_landing_lines(spark, data_dir)
+    airports = csv_lines.airport_csv_ingest(lines)
+    if output_dir is not None:
+        airports.write.mode("overwrite").parquet(_out(output_dir, "airports"))
+        csv_lines.airport_line_quarantine(lines).write.mode("overwrite").parquet(
+            _out(output_dir, "airports_quarantine"))
+        return spark.read.parquet(_out(output_dir, "airports"))
+    return airports
 
 
 def _replay_deliveries(spark: SparkSession, data_dir: str, label: str, track_degrees: bool,

@@ -50,13 +50,29 @@ def delivery_ingest(spark: SparkSession, source: str, state_dir: str, trigger: d
     return store.flights()
 
 
+def command_queue(spark: SparkSession, queue_dir: str):
+    """An ``on_ok`` handler that starts ok requests by queueing them.
+
+    Each batch's ok requests are written under its batch id (a replayed
+    batch overwrites its own folder), where a runner such as
+    :func:`aeroplex.plans.commands.run_requests` picks up the work.
+    """
+    def enqueue(ok: DataFrame, batch_id: int) -> None:
+        ok.select("request_id", "command", "output").write.mode("overwrite").parquet(
+            f"{queue_dir.rstrip('/')}/batch_id={batch_id}")
+    return enqueue
+
+
 def request_dispatch(spark: SparkSession, source: str, state_dir: str, trigger: dict = AVAILABLE_NOW,
                      max_files_per_trigger: int | None = None, on_ok=None) -> DataFrame:
     """Judge requests as they are submitted; each batch's verdicts are stored once.
 
-    ``on_ok(batch_of_ok_requests, batch_id)``, when given, starts the ok
-    requests' commands; it runs once per committed batch.
+    ``on_ok(batch_of_ok_requests, batch_id)`` starts the ok requests'
+    commands once per committed batch; by default they go to a command
+    queue under ``state_dir``.
     """
+    if on_ok is None:
+        on_ok = command_queue(spark, state_dir.rstrip("/") + "/request_dispatch/queue")
     root = state_dir.rstrip("/") + "/request_dispatch"
     reader = spark.readStream.schema(REQUESTS_SCHEMA)
     if max_files_per_trigger:
