@@ -39,6 +39,13 @@ def integer_value(c: str | Column) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
+def saturated_long(c: str | Column) -> Column:
+    """Integer text as bigint; numbers beyond the bigint range clamp to its ends."""
+    c = col_of(c)
+    big = F.when(c.startswith("-"), F.lit(-(2 ** 63)).cast("bigint")).otherwise(F.lit(2 ** 63 - 1).cast("bigint"))
+    return F.coalesce(c.try_cast("bigint"), big)
+
+
 def is_blank(c: str | Column) -> Column:
     """Null or the empty string."""
     c = col_of(c)
