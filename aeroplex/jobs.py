@@ -20,7 +20,7 @@ from aeroplex.operators.paths import hop_distances
 from aeroplex.operators.ranking import rank_by_value, rank_within_groups
 from aeroplex.operators import sketches
 from aeroplex.operators.triangles import triangle_counts
-from aeroplex.plans import learning, rankings, reports, routemaps
+from aeroplex.plans import carriers, learning, rankings, reports, routemaps
 from aeroplex.plans import requests as requests_plan
 from aeroplex.session import Scratch
 from aeroplex.sources.sinks import write_json_array
@@ -421,3 +421,16 @@ def cancellation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay of flights on days 21+ learned from days 1-20."""
     return learning.arrival_delay_regressor(read_flights(spark, data_dir))
+
+
+# --- carriers and reliability -----------------------------------------------------------
+
+def carrier_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's own route graph: airports, flights, routes, self-loops, triangles."""
+    return carriers.carrier_network_summary(_graph(spark, data_dir).edges)
+
+
+def route_delay_ranking(spark: SparkSession, data_dir: str, min_flights: int = 1) -> DataFrame:
+    """Directed routes ranked by median arrival delay of their flown flights."""
+    return carriers.route_delay_ranking(_graph(spark, data_dir).edges, Scratch(spark, "route-delays"),
+                                        min_flights=min_flights)
