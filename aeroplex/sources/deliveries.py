@@ -127,8 +127,8 @@ class DeliveryStore:
         if self.track_degrees:
             self._merge_degrees(rows, winners, batch)
         with _dynamic_overwrite(spark):
-            table.repartition("file").write.mode("overwrite").partitionBy("file").parquet(self.flights_path)
-            rejected.repartition("file").write.mode("overwrite").partitionBy("file").parquet(self.quarantine_path)
+            _by_file(table).write.mode("overwrite").partitionBy("file").parquet(self.flights_path)
+            _by_file(rejected).write.mode("overwrite").partitionBy("file").parquet(self.quarantine_path)
         self._log(pending, winners, batch)
         return winners.count()
 
@@ -184,8 +184,8 @@ class DeliveryStore:
                                  F.lit(None).cast("bigint").alias("arrivals"),
                                  F.lit(None).cast("bigint").alias("departures"))
         with _dynamic_overwrite(spark):
-            (new.select("file", "id", "arrivals", "departures").unionByName(markers)
-             .repartition("file").write.mode("overwrite").partitionBy("file").parquet(self.contrib_path))
+            _by_file(new.select("file", "id", "arrivals", "departures").unionByName(markers)) \
+                .write.mode("overwrite").partitionBy("file").parquet(self.contrib_path)
 
     def _log(self, pending: DataFrame, winners: DataFrame, batch: int) -> None:
         flagged = (pending.join(winners.withColumn("replaced", F.lit(True)), ["file", "delivered_at"], "left")
@@ -194,6 +194,17 @@ class DeliveryStore:
         flagged.write.mode("overwrite").parquet(f"{self.log_path}/batch={batch}")
 
 
+FILE_SPREAD = 8  # tasks (and so parquet files) one delivered file may be written by
+
+
+def _by_file(df: DataFrame) -> DataFrame:
+    """Cluster rows by file for a partitioned write, spreading each file over
+    up to ``FILE_SPREAD`` tasks so a very large delivery never lands in one."""
+    spread = F.pmod(F.xxhash64(F.coalesce(F.col("line_no"), F.lit(0)) if "line_no" in df.columns
+                               else F.col("id")), F.lit(FILE_SPREAD))
+    return df.repartition("file", spread)
+
+
 class _dynamic_overwrite:
     """Overwrite only the partitions a write touches, for the duration of a block."""
 
