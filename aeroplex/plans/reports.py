@@ -43,9 +43,12 @@ def edge_count(graph: FlightGraph) -> DataFrame:
 
 
 def graph_summary(graph: FlightGraph) -> DataFrame:
-    """Vertices, edges, routes, loops, sources, sinks, unknown codes, triangles."""
-    ends = endpoint_counts(graph.edges)
+    """Vertices, edges, routes, loops, sources, sinks, unknown codes, triangles.
+
+    Everything derives from the route table, so the flights are scanned once.
+    """
     routes = route_counts(graph.edges)
+    ends = endpoint_counts(routes, weight=F.col("flights"))
     known = graph.airports.select(F.col("iata").alias("id"))
     parts = [
         _value(ends, "vertices", F.count(F.lit(1))),
