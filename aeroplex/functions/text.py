@@ -29,16 +29,6 @@ def is_integer_text(c: str | Column) -> Column:
     return col_of(c).rlike(INTEGER_TEXT)
 
 
-def is_decimal_text(c: str | Column) -> Column:
-    return col_of(c).rlike(DECIMAL_TEXT)
-
-
-def integer_value(c: str | Column) -> Column:
-    """The number in integer text, else null (never raises under ANSI mode)."""
-    c = col_of(c)
-    return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
-
-
 def saturated_long(c: str | Column) -> Column:
     """Integer text as bigint; numbers beyond the bigint range clamp to its ends."""
     c = col_of(c)
@@ -46,12 +36,6 @@ def saturated_long(c: str | Column) -> Column:
     return F.coalesce(c.try_cast("bigint"), big)
 
 
-def is_blank(c: str | Column) -> Column:
-    """Null or the empty string."""
-    c = col_of(c)
-    return c.isNull() | (c == F.lit(""))
-
-
 def python_is_integer_text(value: str | None) -> bool:
     """Driver-side twin of :func:`is_integer_text` for job parameters."""
     return value is not None and _INTEGER_RE.fullmatch(value) is not None

@@ -23,11 +23,9 @@ from aeroplex.operators.triangles import triangle_counts
 from aeroplex.plans import carriers, learning, rankings, reports, routemaps
 from aeroplex.plans import requests as requests_plan
 from aeroplex.session import Scratch
-from aeroplex.sources.sinks import write_json_array
 from aeroplex.sources import csv_lines
 from aeroplex.sources.deliveries import DeliveryStore
 from aeroplex.sources.tables import read_airport_master, read_flights, read_landing_lines, read_route_requests
-from aeroplex.functions.records import ranking_json
 
 # Route-map filters used when a job is run without any filter parameter:
 # March 2008 flights longer than 500 miles, every state. When some filters
@@ -290,14 +288,6 @@ def shortest_path_hops(spark: SparkSession, data_dir: str, source: str | None =
     return hop_distances(graph.routes, source, Scratch(spark, "hops"))
 
 
-# --- export helper ----------------------------------------------------------------
-
-def export_ranking_json(ranked: DataFrame, path: str, scratch: Scratch) -> None:
-    """Write any ``position``/airport-record/``value`` table as a JSON array."""
-    records = ranked.select("position", ranking_json().alias("json"))
-    write_json_array(records, "json", path, scratch, seq_col="position")
-
-
 # --- ingest of delivered CSV files -------------------------------------------------
 
 def flight_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

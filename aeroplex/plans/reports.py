@@ -127,10 +127,6 @@ def duplicate_airport_codes(airport_master: DataFrame) -> DataFrame:
     return rows.join(records, "iata").select("iata", "rows", "records")
 
 
-QUALITY_RULES = ["null_endpoint", "self_loop", "unknown_code", "blank_distance",
-                 "bad_distance", "bad_date", "weekday_mismatch", "repeated_row"]
-
-
 def flight_quality_report(flights: DataFrame, airport_master: DataFrame) -> DataFrame:
     """Rows breaking each rule the graph jobs rely on (all eight rules listed)."""
     o, d, dist = F.col("Origin"), F.col("Dest"), F.col("Distance")

@@ -25,7 +25,6 @@ FLIGHT_SCHEMA = T.StructType(
 
 # Airport record: 7 columns; the CSV header names the last two lat, long.
 AIRPORT_COLUMNS = ["iata", "airport", "city", "state", "country", "latitude", "longitude"]
-AIRPORT_TEXT_COLUMNS = AIRPORT_COLUMNS[:5]
 AIRPORT_ATTRIBUTES = AIRPORT_COLUMNS[1:]
 
 AIRPORT_SCHEMA = T.StructType(
