@@ -95,9 +95,10 @@ def late_flight_drop(spark: SparkSession, source: str, state_dir: str, lateness:
                      trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily route counts by flight date, closing a day once rows are ``lateness`` past it.
 
-    The watermark trails the latest flight date seen by ``lateness``; a day's
-    counts are written once the watermark passes the day's end, and rows
-    arriving for a closed day are dropped.
+    The watermark trails the latest flight date seen by ``lateness``. Counts
+    of open days are updated as rows arrive; once the watermark passes a
+    day's end its state is dropped and rows arriving for it are discarded,
+    so the stored counts of a closed day never change again.
     """
     edges = flight_edges(read_flight_stream(spark, source, max_files_per_trigger))
     timed = (edges.select("src", "dst", flight_date().alias("d"))
@@ -107,13 +108,10 @@ def late_flight_drop(spark: SparkSession, source: str, state_dir: str, lateness:
     daily = (timed.groupBy(F.window("ts", "1 day"), "src", "dst")
              .agg(F.count(F.lit(1)).alias("flights"))
              .select(F.to_date(F.col("window.start")).alias("flight_date"), "src", "dst", "flights"))
-    out = f"{state_dir.rstrip('/')}/late_flight_drop/result"
-    query = (daily.writeStream.outputMode("append").format("parquet")
-             .option("path", out)
-             .option("checkpointLocation", f"{state_dir.rstrip('/')}/late_flight_drop/checkpoint")
-             .trigger(**trigger).start())
-    _run(query, trigger)
-    return spark.read.schema("flight_date date, src string, dst string, flights bigint").parquet(out)
+    log = UpsertLog(spark, f"{state_dir.rstrip('/')}/late_flight_drop/result", ["flight_date", "src", "dst"],
+                    ["flights"], "flight_date date, src string, dst string, flights bigint")
+    _upsert_stream(daily, log, state_dir, "late_flight_drop", trigger)
+    return log.current()
 
 
 def triplet_filter(spark: SparkSession, source: str, airport_master: DataFrame, flt: RouteFilter,
