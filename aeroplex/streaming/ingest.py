@@ -65,7 +65,7 @@ def command_queue(spark: SparkSession, queue_dir: str):
 
 def request_dispatch(spark: SparkSession, source: str, state_dir: str, trigger: dict = AVAILABLE_NOW,
                      max_files_per_trigger: int | None = None, on_ok=None) -> DataFrame:
-    """Judge requests as they are submitted; each batch's verdicts are stored once.
+    """Check requests as they are submitted; each batch's statuses are stored once.
 
     ``on_ok(batch_of_ok_requests, batch_id)`` starts the ok requests'
     commands once per committed batch; by default they go to a command
@@ -77,7 +77,7 @@ def request_dispatch(spark: SparkSession, source: str, state_dir: str, trigger:
     reader = spark.readStream.schema(REQUESTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    judged = command_dispatch(reader.parquet(source))
+    checked = command_dispatch(reader.parquet(source))
     log = UpsertLog(spark, f"{root}/result", ["request_id"], ["command", "status", "output"],
                     "request_id bigint, command string, status string, output string")
 
@@ -86,7 +86,7 @@ def request_dispatch(spark: SparkSession, source: str, state_dir: str, trigger:
         if on_ok is not None:
             on_ok(batch.where(F.col("status") == "ok"), batch_id)
 
-    query = (judged.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+    query = (checked.writeStream.option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(handle).trigger(**trigger).start())
     _run(query, trigger)
     return log.current()

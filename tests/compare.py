@@ -23,7 +23,7 @@ def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
