@@ -120,9 +120,11 @@ def triplet_filter(spark: SparkSession, source: str, airport_master: DataFrame,
     """Arriving flights kept by fixed route-map filters, with both airport records.
 
     Bad filter parameters fail when ``flt`` is built, before the stream starts.
-    The airport list is a static table joined to every micro-batch.
+    The deduplicated airport records are written once before the stream
+    starts, so each micro-batch joins a stored table of known size instead of
+    re-aggregating the airport list.
     """
-    records = airports_by_code(airport_master)
+    records = Scratch(spark, "triplet-filter").save(airports_by_code(airport_master), "airports")
     edges = flight_edges(read_flight_stream(spark, source, max_files_per_trigger)).where(flt.edge_predicate())
     with_src = attach_airports(edges, "src", records, prefix="src_")
     both = attach_airports(with_src, "dst", records, prefix="dest_").where(flt.state_predicate())
