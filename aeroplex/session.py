@@ -69,6 +69,7 @@ class Scratch:
         self.spark = spark
         self.root = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._n = 0
+        self._written: list[str] = []
 
     def path(self, name: str) -> str:
         self._n += 1
@@ -79,4 +80,21 @@ class Scratch:
         planner sees the true size of the step."""
         target = self.path(name)
         df.write.mode("errorifexists").parquet(target)
+        self._written.append(target)
         return self.spark.read.parquet(target)
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Delete tables this scratch space wrote, once nothing reads them any more.
+
+        Only folders created by :meth:`save` of this object are removed.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for table in tables:
+            for location in table.inputFiles():
+                folder = location.rsplit("/", 1)[0]
+                owned = [w for w in self._written if folder.rstrip("/").endswith(w.split(":", 1)[-1].rstrip("/"))]
+                for w in owned:
+                    path = jvm.org.apache.hadoop.fs.Path(w)
+                    path.getFileSystem(conf).delete(path, True)
+                    self._written.remove(w)
