@@ -44,3 +44,30 @@ def test_degree_scan_reads_two_columns(spark, folder):
     g = FlightGraph.from_tables(read_flights(spark, folder), read_airport_master(spark, folder))
     plan = _plan(endpoint_counts(g.edges))
     assert "ReadSchema: struct<Origin:string,Dest:string>" in plan
+
+
+def test_pagerank_step_shuffles_only_senders(spark, folder):
+    from pyspark.sql import functions as F
+
+    from aeroplex.operators.graph import FlightGraph, route_counts, vertex_ids
+    from aeroplex.operators.pagerank import propagate, source_partitioned_weights
+    from aeroplex.sources.tables import read_airport_master, read_flights
+
+    g = FlightGraph.from_tables(read_flights(spark, folder), read_airport_master(spark, folder))
+    routes = route_counts(g.edges)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        weights = source_partitioned_weights(routes, [], 4)
+        delta = vertex_ids(routes).withColumn("delta", F.lit(0.15))
+        plan = _plan(propagate(delta, weights, [], 0.001, 0.85))
+        weights.unpersist()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    scan_line = next(line for line in plan.splitlines() if "InMemoryTableScan" in line)
+    above = plan.splitlines()[plan.splitlines().index(scan_line) - 1]
+    assert "Exchange" not in above, plan
+    assert "BroadcastExchange" not in plan
