@@ -40,7 +40,7 @@ def fingerprint(text: str | None) -> str:
         return "0::"
     rolling = np.zeros(len(values), U64)
     for back in range(CONTEXT):
-        rolling[back:] = rolling[back:] * U64(1) + values[: len(values) - back] * U64(0x9E3779B97F4A7C15 * (2 * back + 1) & (1 << 64) - 1)
+        rolling[back:] = rolling[back:] + values[: max(0, len(values) - back)] * U64(0x9E3779B97F4A7C15 * (2 * back + 1) & (1 << 64) - 1)
     rolling = mixed(rolling)
     exponent = max(1, round(np.log2(max(1, len(values) / PIECES))))
     while len(first := _signature(values, rolling, exponent)) > 4 * PIECES:

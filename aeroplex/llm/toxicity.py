@@ -185,7 +185,7 @@ def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
                 stems[s] = odds[s]
         left = [e for e in left if not any(s in e for s in stems)]
     # Edits are allowed where near spellings aren't ordinary words.
-    near = Counter(stem for text in clean for stem in {s for _, s, edits in FuzzyLexicon(stems).hits(WORD.findall(text.lower())) if edits}) if False else Counter()
+    near: Counter = Counter()
     lexicon = FuzzyLexicon(stems)
     for text in clean:
         near.update({stem for _, stem, edits in lexicon.hits(WORD.findall(text.lower())) if edits})
