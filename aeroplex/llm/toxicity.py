@@ -27,6 +27,8 @@ MOST_TOXIC, MOST_CLEAN = 2_000, 4_000
 #: Words on each side of a hit that tell how it is meant.
 CONTEXT = 10
 MOST_WORDS = 500_000
+#: A stem is in the lexicon if this share of the toxic texts has it, and if the logarithm of its odds against clean texts is this high.
+LEAST_SHARE, LEAST_ODDS = 0.025, 3.0
 
 WORD = re.compile(r"[^\W_]+(?:[*@$!'][^\W_]+)*")
 QUOTED = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“”\n]{1,400}[“”]')
@@ -152,38 +154,28 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, self.features(text)), -30, 30))))
 
 
-def _stems(texts: list[str], kept: set[str] | None = None) -> tuple[Counter, list[set[str]]]:
-    """In how many texts some word begins with each stem of 4 letters or more."""
-    count, each = Counter(), []
+def _with_stem(texts: list[str], among: set[str] | None = None) -> Counter:
+    """In how many texts some word begins with each stem of 4 to 14 letters."""
+    count: Counter = Counter()
     for text in texts:
         found = {w[:n] for w in set(WORD.findall(text.lower())) for n in range(4, min(len(w), 14) + 1)}
-        each.append(found if kept is None else found & kept)
-        count.update(each[-1])
-    return count, each
+        count.update(found if among is None else found & among)
+    return count
 
 
 def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
     """A model from labelled texts."""
     if not toxic or not clean:
         return ToxicityModel()
-    least = max(3, len(toxic) // 100)
-    with_stem, each = _stems(toxic)
-    candidates = {s for s, n in with_stem.items() if n >= least}
-    in_clean, _ = _stems(clean, candidates)
-    odds = {s: float(np.log((with_stem[s] + 0.5) / (len(toxic) + 1)) - np.log((in_clean[s] + 0.5) / (len(clean) + 1))) for s in candidates}
-    good = {s for s in candidates if odds[s] >= 2}
-    # Stems one after another, each the one that the most texts not yet explained have; the longest of equals.
-    stems, left = {}, [e & good for e in each]
-    while left and (gain := Counter(s for e in left for s in e)):
-        stem, n = max(gain.items(), key=lambda x: (x[1] * odds[x[0]], len(x[0]), x[0]))
-        if n < least:
-            break
-        # Texts have several: what remains must be explained without it, but others in the same texts may join.
-        family = [s for s in good if with_stem[s] >= 2 * least and odds[s] >= odds[stem] - 1 and not s.startswith(stem) and not stem.startswith(s)] if not stems else []
-        for s in [stem, *sorted(family, key=lambda s: (-with_stem[s] * odds[s], -len(s), s))]:
-            if not any(s.startswith(t) or t.startswith(s) for t in stems):
-                stems[s] = odds[s]
-        left = [e for e in left if not any(s in e for s in stems)]
+    in_toxic = _with_stem(toxic)
+    in_toxic = {s: n for s, n in in_toxic.items() if n >= max(3, LEAST_SHARE * len(toxic))}
+    in_clean = _with_stem(clean, set(in_toxic))
+    odds = {s: float(np.log((n + 0.5) / (len(toxic) + 1)) - np.log((in_clean[s] + 0.5) / (len(clean) + 1))) for s, n in in_toxic.items()}
+    stems: dict[str, float] = {}
+    # Of stems that begin alike, the one that tells most; the longest of equals.
+    for stem in sorted((s for s in odds if odds[s] >= LEAST_ODDS), key=lambda s: (-in_toxic[s] * odds[s], -len(s), s)):
+        if not any(stem.startswith(s) or s.startswith(stem) for s in stems):
+            stems[stem] = odds[stem]
     # Edits are allowed where near spellings aren't ordinary words.
     near: Counter = Counter()
     lexicon = FuzzyLexicon(stems)
