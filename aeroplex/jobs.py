@@ -27,21 +27,14 @@ from aeroplex.sources import csv_lines
 from aeroplex.sources.deliveries import DeliveryStore
 from aeroplex.sources.tables import read_airport_master, read_flights, read_landing_lines, read_route_requests
 
-# Route-map filters used when a job is run without any filter parameter:
-# March 2008 flights longer than 500 miles, every state. When some filters
-# are given, the others are off.
-DEFAULT_FILTER = {"year": "2008", "month": "3", "day_of_month": "", "day_of_week": "",
-                  "state": "ALL", "distance": "500"}
-
 
 def _graph(spark: SparkSession, data_dir: str) -> FlightGraph:
     return FlightGraph.from_tables(read_flights(spark, data_dir), read_airport_master(spark, data_dir))
 
 
 def _filter(params: dict) -> RouteFilter:
-    """The job's filters: ``DEFAULT_FILTER`` when none are given, else exactly those given."""
-    given = {k: v for k, v in params.items() if k in DEFAULT_FILTER}
-    return RouteFilter.of(**(given if given else DEFAULT_FILTER))
+    """The filters given; without any, every flight is kept. Unknown names raise a TypeError."""
+    return RouteFilter(**params)
 
 
 def _out(output_dir: str | None, name: str) -> str | None:
@@ -221,7 +214,7 @@ def filtered_triplets_export(spark: SparkSession, data_dir: str, output_dir: str
     """Flights kept by the route-map filters with both airport records.
 
     Parameters: year, month, day_of_month, day_of_week, state, distance as
-    text (defaults in ``DEFAULT_FILTER``). Bad parameters raise before any
+    text; those not given are off. Bad parameters raise before any
     data is read. Writes ``graph.json`` when ``output_dir`` is given.
     """
     flt = _filter(params)

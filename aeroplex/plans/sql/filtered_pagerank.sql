@@ -1,5 +1,4 @@
-WITH RECURSIVE e AS (SELECT Origin AS src, Dest AS dst, * FROM ontime_flights WHERE Origin IS NOT NULL AND Dest IS NOT NULL), k AS (SELECT * FROM e WHERE Year = 2008 AND Month = 3
-        AND (Distance IS NULL OR Distance = '' OR (regexp_full_match(Distance, '-?[0-9]+') AND CAST(Distance AS HUGEINT) > 500))),
+WITH RECURSIVE e AS (SELECT Origin AS src, Dest AS dst, * FROM ontime_flights WHERE Origin IS NOT NULL AND Dest IS NOT NULL), k AS (SELECT * FROM e),
 r AS (SELECT src, dst, count(*) AS n FROM k GROUP BY 1, 2),
 w AS (SELECT src, dst, n / sum(n) OVER (PARTITION BY src) AS w FROM r),
 vv AS (SELECT src AS id FROM r UNION SELECT dst FROM r),

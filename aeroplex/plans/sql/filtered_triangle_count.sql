@@ -1,5 +1,4 @@
-WITH e AS (SELECT Origin AS src, Dest AS dst, * FROM ontime_flights WHERE Origin IS NOT NULL AND Dest IS NOT NULL), k AS (SELECT * FROM e WHERE Year = 2008 AND Month = 3
-        AND (Distance IS NULL OR Distance = '' OR (regexp_full_match(Distance, '-?[0-9]+') AND CAST(Distance AS HUGEINT) > 500))),
+WITH e AS (SELECT Origin AS src, Dest AS dst, * FROM ontime_flights WHERE Origin IS NOT NULL AND Dest IS NOT NULL), k AS (SELECT * FROM e),
 u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM k WHERE src <> dst),
 t AS (SELECT x.a AS p, x.b AS q, y.b AS r FROM u x JOIN u y ON x.b = y.a JOIN u z ON z.a = x.a AND z.b = y.b),
 c AS (SELECT id, count(*) AS n FROM (SELECT p AS id FROM t UNION ALL SELECT q FROM t UNION ALL SELECT r FROM t) GROUP BY id)

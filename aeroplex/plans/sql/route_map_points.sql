@@ -3,8 +3,7 @@ WITH e AS (SELECT Origin AS src, Dest AS dst, * FROM ontime_flights WHERE Origin
     SELECT *, row_number() OVER (PARTITION BY iata ORDER BY airport ASC NULLS FIRST, city ASC NULLS FIRST,
       state ASC NULLS FIRST, country ASC NULLS FIRST, latitude ASC NULLS FIRST, longitude ASC NULLS FIRST) AS rn
     FROM airport_master WHERE iata IS NOT NULL) WHERE rn = 1
-), k AS (SELECT * FROM e WHERE Year = 2008 AND Month = 3
-        AND (Distance IS NULL OR Distance = '' OR (regexp_full_match(Distance, '-?[0-9]+') AND CAST(Distance AS HUGEINT) > 500))),
+), k AS (SELECT * FROM e),
 v AS (SELECT src AS id FROM k UNION SELECT dst FROM k),
 q AS (SELECT v.id, CASE WHEN a.iata IS NULL THEN 0.0 ELSE a.latitude END AS lat, CASE WHEN a.iata IS NULL THEN 0.0 ELSE a.longitude END AS lon
       FROM v LEFT JOIN ap a ON v.id = a.iata)

@@ -105,9 +105,9 @@ def late_flight_drop(spark: SparkSession, source: str, state_dir: str, lateness:
              .where(F.col("d").isNotNull())
              .withColumn("ts", F.col("d").cast("timestamp"))
              .withWatermark("ts", lateness))
-    daily = (timed.groupBy(F.window("ts", "1 day"), "src", "dst")
+    daily = (timed.groupBy("ts", "src", "dst")
              .agg(F.count(F.lit(1)).alias("flights"))
-             .select(F.to_date(F.col("window.start")).alias("flight_date"), "src", "dst", "flights"))
+             .select(F.to_date("ts").alias("flight_date"), "src", "dst", "flights"))
     log = UpsertLog(spark, f"{state_dir.rstrip('/')}/late_flight_drop/result", ["flight_date", "src", "dst"],
                     ["flights"], "flight_date date, src string, dst string, flights bigint")
     _upsert_stream(daily, log, state_dir, "late_flight_drop", trigger)

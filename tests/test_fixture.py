@@ -15,6 +15,7 @@ import os
 
 import pytest
 
+from aeroplex import jobs
 from aeroplex.functions.geo import DEFAULT_VIEWPORT
 from aeroplex.operators.filters import BadParameter, RouteFilter
 from aeroplex.operators.graph import FlightGraph, endpoint_counts
@@ -224,3 +225,11 @@ def test_csv_file_sources_in_a_folder(spark, tmp_path):
     (folder / "b.csv").write_text(HEADER + "\n" + FLIGHTS[1] + "\n" + FLIGHTS[2] + "\n")
     assert read_flights_csv(spark, str(folder)).count() == 3
     assert os.path.isdir(folder)
+
+
+def test_jobs_without_filters_keep_every_flight(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    ranked = {(r.id, r.degree, r.position) for r in jobs.filtered_degree_ranking(spark, folder).collect()}
+    assert ranked == {(r.id, r.value, r.position) for r in jobs.degree_ranking_export(spark, folder).collect()}
+    with pytest.raises(TypeError):
+        jobs.filtered_degree_ranking(spark, folder, yaer="2008")

@@ -122,3 +122,15 @@ def test_airport_lines(spark, data_root):
     airports = jobs.airport_csv_ingest(spark, folder)
     assert airports.where(F.col("iata").isNull() & F.col("airport").isNull()).count() == 0
     assert airports.count() > 0
+
+
+@pytest.mark.parametrize(("text", "fields"), [
+    ('a,2"x,N"1,b', 4),             # quotes inside a field are plain text
+    ('a, "b,c",d', 4),              # so are those after a blank
+    ('a,"b,""c"",d",e', 3),
+    ('a,"' + "x," * 50_000 + '",b', 3),
+    ('a,"never closed,b', 2),
+])
+def test_fields_of_quoted_lines(spark, text, fields):
+    line = spark.createDataFrame([(text,)], "line string")
+    assert line.select(csv_lines.field_count(F.col("line"))).first()[0] == fields

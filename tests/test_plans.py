@@ -31,7 +31,7 @@ def test_date_filters_reach_the_scan(spark, folder):
     before = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        plan = _plan(jobs.filtered_triplets_export(spark, folder))
+        plan = _plan(jobs.filtered_triplets_export(spark, folder, year="2008", month="3"))
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", before)
     assert "EqualTo(Year,2008)" in plan
