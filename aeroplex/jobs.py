@@ -2,9 +2,10 @@
 
 ``data_dir`` holds the tables as ``<name>.parquet``: ``ontime_flights``,
 ``airport_master``, ``landing_lines`` and ``route_requests``. Every job
-returns a DataFrame; jobs with an export also write it when ``output_dir`` is
-given. Parameters are keyword arguments with the defaults documented on each
-job.
+returns a DataFrame. Jobs with an export also write it, below ``output_dir`` or,
+without one, below a new ``exports-...`` folder in ``spark.checkpoint.dir``; they
+never replace what exists. Parameters are keyword arguments with the defaults
+documented on each job.
 """
 
 from __future__ import annotations
@@ -14,17 +15,19 @@ from pyspark.sql import functions as F
 
 from aeroplex.functions.geo import DEFAULT_VIEWPORT, Viewport
 from aeroplex.operators.filters import RouteFilter
-from aeroplex.operators.graph import FlightGraph, airports_by_code, endpoint_counts, vertex_ids
+from aeroplex.operators.graph import FlightGraph, airports_by_code, endpoint_counts, route_counts, vertex_ids
 from aeroplex.operators.pagerank import delta_pagerank, normalized
 from aeroplex.operators.paths import hop_distances
 from aeroplex.operators.ranking import rank_by_value, rank_within_groups
 from aeroplex.operators import sketches
 from aeroplex.operators.triangles import triangle_counts
-from aeroplex.plans import carriers, learning, rankings, reports, routemaps
+from aeroplex.plans import carriers, hubs, learning, punctuality, rankings, repair, reports, routemaps
 from aeroplex.plans import requests as requests_plan
 from aeroplex.session import Scratch
 from aeroplex.sources import csv_lines
 from aeroplex.sources.deliveries import DeliveryStore
+from aeroplex.streaming import flights as stream_flights
+from aeroplex.streaming import ingest as stream_ingest
 from aeroplex.sources.tables import read_airport_master, read_flights, read_landing_lines, read_route_requests
 
 
@@ -37,8 +40,9 @@ def _filter(params: dict) -> RouteFilter:
     return RouteFilter(**params)
 
 
-def _out(output_dir: str | None, name: str) -> str | None:
-    return None if output_dir is None else f"{output_dir.rstrip('/')}/{name}"
+def _folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder given, or a new one that all executors share."""
+    return output_dir.rstrip("/") if output_dir else Scratch(spark, "exports").root
 
 
 # --- graph construction -----------------------------------------------------
@@ -46,11 +50,10 @@ def _out(output_dir: str | None, name: str) -> str | None:
 def build_flight_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Vertex table (``id`` plus its airport record); writes vertices and edges."""
     graph = _graph(spark, data_dir)
-    if output_dir is not None:
-        graph.vertices.write.mode("overwrite").parquet(_out(output_dir, "vertices"))
-        graph.edges.write.mode("overwrite").parquet(_out(output_dir, "edges"))
-        return spark.read.parquet(_out(output_dir, "vertices"))
-    return graph.vertices
+    folder = _folder(spark, output_dir)
+    graph.vertices.write.parquet(f"{folder}/vertices")
+    graph.edges.write.parquet(f"{folder}/edges")
+    return spark.read.parquet(f"{folder}/vertices")
 
 
 def airport_master_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +83,7 @@ def route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def _degree_export(spark, data_dir, kind, file_name, output_dir):
     scratch = Scratch(spark, f"{file_name}-ranking")
     ranked = scratch.save(rankings.degree_ranking(_graph(spark, data_dir), kind, scratch), "ranking")
-    if output_dir is not None:
-        rankings.export_ranking(ranked, _out(output_dir, file_name), scratch)
+    rankings.export_ranking(ranked, f"{_folder(spark, output_dir)}/{file_name}", scratch)
     return ranked
 
 
@@ -103,22 +105,20 @@ def degree_ranking_export(spark: SparkSession, data_dir: str, output_dir: str |
 def pagerank_ranking_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Airports by PageRank; writes ``pagerank.json``."""
     scratch = Scratch(spark, "pagerank-ranking")
-    graph = _graph(spark, data_dir)
-    ranks = delta_pagerank(graph.edges, scratch).ranks
+    graph = _graph(spark, data_dir).with_stored_routes(scratch)
+    ranks = delta_pagerank(graph.routes, scratch, weight_col="flights").ranks
     ranked = scratch.save(rankings.ranking(graph, ranks, scratch), "ranking")
-    if output_dir is not None:
-        rankings.export_ranking(ranked, _out(output_dir, "pagerank.json"), scratch)
+    rankings.export_ranking(ranked, f"{_folder(spark, output_dir)}/pagerank.json", scratch)
     return ranked
 
 
 def triangle_ranking_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Airports by triangles through them; writes ``triangle.json``."""
     scratch = Scratch(spark, "triangle-ranking")
-    graph = _graph(spark, data_dir)
+    graph = _graph(spark, data_dir).with_stored_routes(scratch)
     counts = triangle_counts(graph.routes)
     ranked = scratch.save(rankings.ranking(graph, counts, scratch), "ranking")
-    if output_dir is not None:
-        rankings.export_ranking(ranked, _out(output_dir, "triangle.json"), scratch)
+    rankings.export_ranking(ranked, f"{_folder(spark, output_dir)}/triangle.json", scratch)
     return ranked
 
 
@@ -138,11 +138,12 @@ def pagerank_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- whole-graph reports ----------------------------------------------------
 
 def airport_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.airport_metrics(_graph(spark, data_dir), Scratch(spark, "airport-metrics"))
+    scratch = Scratch(spark, "airport-metrics")
+    return reports.airport_metrics(_graph(spark, data_dir).with_stored_routes(scratch), scratch)
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.graph_summary(_graph(spark, data_dir))
+    return reports.graph_summary(_graph(spark, data_dir).with_stored_routes(Scratch(spark, "graph-summary")))
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,10 +201,11 @@ def monthly_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = reports.monthly_edges(_graph(spark, data_dir).edges)
     g = ("year", "month")
-    counts = triangle_counts(edges, g)
-    return (vertex_ids(edges, g).join(counts, list(g) + ["id"], "left")
+    routes = route_counts(reports.monthly_edges(_graph(spark, data_dir).edges), g)
+    routes = Scratch(spark, "monthly-triangles").save(routes, "routes")
+    counts = triangle_counts(routes, g)
+    return (vertex_ids(routes, g).join(counts, list(g) + ["id"], "left")
             .select("year", "month", "id", F.coalesce("value", F.lit(0)).cast("bigint").alias("value")))
 
 
@@ -215,12 +217,11 @@ def filtered_triplets_export(spark: SparkSession, data_dir: str, output_dir: str
 
     Parameters: year, month, day_of_month, day_of_week, state, distance as
     text; those not given are off. Bad parameters raise before any
-    data is read. Writes ``graph.json`` when ``output_dir`` is given.
+    data is read. Writes ``graph.json``.
     """
     flt = _filter(params)
     triplets = routemaps.filtered_triplets(_graph(spark, data_dir), flt)
-    if output_dir is not None:
-        routemaps.export_triplets(triplets, _out(output_dir, "graph.json"), Scratch(spark, "triplets"))
+    routemaps.export_triplets(triplets, f"{_folder(spark, output_dir)}/graph.json", Scratch(spark, "triplets"))
     return triplets
 
 
@@ -271,14 +272,15 @@ def shortest_path_hops(spark: SparkSession, data_dir: str, source: str | None =
     Without ``source`` the busiest airport (highest degree, ties by code) is
     used as the starting point.
     """
-    graph = _graph(spark, data_dir)
+    scratch = Scratch(spark, "hops")
+    graph = _graph(spark, data_dir).with_stored_routes(scratch)
     if source is None:
-        top = (endpoint_counts(graph.edges)
+        top = (endpoint_counts(graph.routes, weight=F.col("flights"))
                .orderBy(F.col("degree").desc(), F.col("id").asc()).select("id").first())
         if top is None:
             return spark.createDataFrame([], "id string, hops bigint")
         source = top["id"]
-    return hop_distances(graph.routes, source, Scratch(spark, "hops"))
+    return hop_distances(graph.routes, source, scratch)
 
 
 # --- ingest of delivered CSV files -------------------------------------------------
@@ -286,17 +288,14 @@ def shortest_path_hops(spark: SparkSession, data_dir: str, source: str | None =
 def flight_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed flights parsed from the latest delivery of every flight file.
 
-    With ``output_dir`` the accepted rows are written as the ``flights``
+    The accepted rows are written as the ``flights``
     table and the rejected lines, with their reason, as ``flights_quarantine``.
     """
     lines = read_landing_lines(spark, data_dir)
-    flights = csv_lines.flight_csv_ingest(lines)
-    if output_dir is not None:
-        flights.write.mode("overwrite").parquet(_out(output_dir, "flights"))
-        csv_lines.flight_line_quarantine(lines).write.mode("overwrite").parquet(
-            _out(output_dir, "flights_quarantine"))
-        return spark.read.parquet(_out(output_dir, "flights"))
-    return flights
+    folder = _folder(spark, output_dir)
+    csv_lines.flight_csv_ingest(lines).write.parquet(f"{folder}/flights")
+    csv_lines.flight_line_quarantine(lines).write.parquet(f"{folder}/flights_quarantine")
+    return spark.read.parquet(f"{folder}/flights")
 
 
 def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,17 +306,14 @@ def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed airports parsed from the latest delivery of every airport file.
 
-    With ``output_dir`` the accepted rows are written as the ``airports``
+    The accepted rows are written as the ``airports``
     table and the rejected lines as ``airports_quarantine``.
     """
     lines = read_landing_lines(spark, data_dir)
-    airports = csv_lines.airport_csv_ingest(lines)
-    if output_dir is not None:
-        airports.write.mode("overwrite").parquet(_out(output_dir, "airports"))
-        csv_lines.airport_line_quarantine(lines).write.mode("overwrite").parquet(
-            _out(output_dir, "airports_quarantine"))
-        return spark.read.parquet(_out(output_dir, "airports"))
-    return airports
+    folder = _folder(spark, output_dir)
+    csv_lines.airport_csv_ingest(lines).write.parquet(f"{folder}/airports")
+    csv_lines.airport_line_quarantine(lines).write.parquet(f"{folder}/airports_quarantine")
+    return spark.read.parquet(f"{folder}/airports")
 
 
 def _replay_deliveries(spark: SparkSession, data_dir: str, label: str, track_degrees: bool,
@@ -355,17 +351,66 @@ def request_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_plan.request_batch_counts(_graph(spark, data_dir), read_route_requests(spark, data_dir))
 
 
-def request_route_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Route-map segments of every valid logged route-map request.
+def request_route_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       requests: DataFrame | None = None) -> DataFrame:
+    """Route-map segments of every valid logged route-map request (or of the requests given).
 
-    With ``output_dir`` the segments are written partitioned by request_id,
-    so each request's map is fetched from its own folder.
+    The segments are written as the ``route_maps`` table in ranges of request_id,
+    so reading one request's map touches only the files that hold it.
     """
-    segments = requests_plan.request_route_maps(_graph(spark, data_dir), read_route_requests(spark, data_dir))
-    if output_dir is not None:
-        target = _out(output_dir, "route_maps")
-        segments.repartition("request_id").write.mode("overwrite").partitionBy("request_id").parquet(target)
-    return segments
+    requests = read_route_requests(spark, data_dir) if requests is None else requests
+    segments = requests_plan.request_route_maps(_graph(spark, data_dir), requests)
+    target = f"{_folder(spark, output_dir)}/route_maps"
+    (segments.repartitionByRange("request_id", "src", "dst").sortWithinPartitions("request_id")
+     .write.parquet(target))
+    return spark.read.parquet(target)
+
+
+# --- streams over the tables -----------------------------------------------------------
+
+def _stream(data_dir: str, table: str) -> str:
+    """A table as a stream's source. The star also lets a stream read a table that is a single file."""
+    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+
+
+def _state(spark: SparkSession, state_dir: str | None) -> str:
+    """Where a stream keeps its progress; without a folder given, it starts anew."""
+    return state_dir or Scratch(spark, "stream").root
+
+
+def streaming_degree_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_flights.degree_counts(spark, _stream(data_dir, "ontime_flights"), _state(spark, state_dir))
+
+
+def streaming_route_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_flights.route_counts(spark, _stream(data_dir, "ontime_flights"), _state(spark, state_dir))
+
+
+def streaming_daily_departures(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_flights.daily_departures(spark, _stream(data_dir, "ontime_flights"), _state(spark, state_dir))
+
+
+def streaming_late_flight_drop(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_flights.late_flight_drop(spark, _stream(data_dir, "ontime_flights"), _state(spark, state_dir))
+
+
+def streaming_triplet_filter(spark: SparkSession, data_dir: str, state_dir: str | None = None, **params) -> DataFrame:
+    """Arriving flights that the filters keep; parameters as in :func:`filtered_triplets_export`."""
+    return stream_flights.triplet_filter(spark, _stream(data_dir, "ontime_flights"), read_airport_master(spark, data_dir),
+                                         _filter(params), _state(spark, state_dir))
+
+
+def streaming_pagerank_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_flights.pagerank_refresh(spark, _stream(data_dir, "ontime_flights"), _state(spark, state_dir))
+
+
+def streaming_delivery_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_ingest.delivery_ingest(spark, _stream(data_dir, "landing_lines"), _state(spark, state_dir))
+
+
+def streaming_request_dispatch(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Checks requests as they arrive and queues the ok ones for :func:`aeroplex.plans.commands.run_queue`."""
+    return stream_ingest.request_dispatch(spark, _stream(data_dir, "route_requests"), _state(spark, state_dir))
 
 
 # --- approximate answers -------------------------------------------------------------
@@ -417,3 +462,21 @@ def route_delay_ranking(spark: SparkSession, data_dir: str, min_flights: int = 1
     """Directed routes ranked by median arrival delay of their flown flights."""
     return carriers.route_delay_ranking(_graph(spark, data_dir).edges, Scratch(spark, "route-delays"),
                                         min_flights=min_flights)
+
+
+def on_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality and causes of delay by carrier, origin, destination, month and planned departure hour."""
+    return punctuality.on_time_report(read_flights(spark, data_dir))
+
+
+def hub_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hub, the airports within two flights and its share of two-flight paths."""
+    return hubs.hub_connectivity(_graph(spark, data_dir).routes, Scratch(spark, "hubs"))
+
+
+def flight_table_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repaired flights, written as ``flights``; those without an endpoint go to ``flights_quarantine``."""
+    flights, folder = read_flights(spark, data_dir), _folder(spark, output_dir)
+    repair.repaired_flights(flights, read_airport_master(spark, data_dir)).write.parquet(f"{folder}/flights")
+    repair.unusable_flights(flights).write.parquet(f"{folder}/flights_quarantine")
+    return spark.read.parquet(f"{folder}/flights")

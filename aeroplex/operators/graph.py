@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroplex.schemas import AIRPORT_ATTRIBUTES, AIRPORT_COLUMNS, DEFAULT_AIRPORT
+from aeroplex.session import Scratch
 
 
 def flight_edges(flights: DataFrame) -> DataFrame:
@@ -111,6 +112,13 @@ class FlightGraph:
     def routes(self) -> DataFrame:
         return route_counts(self.edges)
 
+    def with_stored_routes(self, scratch: Scratch) -> FlightGraph:
+        """The same graph with its routes written once; its vertices then come from them, not from the flights."""
+        graph = FlightGraph(self.edges, self.airports)
+        graph.routes = scratch.save(self.routes, "routes")
+        graph.vertex_ids = vertex_ids(graph.routes)
+        return graph
+
     def with_records(self, metric: DataFrame, fill=0) -> DataFrame:
         """Attach airport records to a per-vertex metric ``(id, value)``.
 

@@ -45,9 +45,9 @@ def edge_count(graph: FlightGraph) -> DataFrame:
 def graph_summary(graph: FlightGraph) -> DataFrame:
     """Vertices, edges, routes, loops, sources, sinks, unknown codes, triangles.
 
-    Everything derives from the route table, so the flights are scanned once.
+    Everything derives from the route table; if that is stored, flights are scanned once.
     """
-    routes = route_counts(graph.edges)
+    routes = graph.routes
     ends = endpoint_counts(routes, weight=F.col("flights"))
     known = graph.airports.select(F.col("iata").alias("id"))
     parts = [
@@ -68,9 +68,9 @@ def graph_summary(graph: FlightGraph) -> DataFrame:
 
 def airport_metrics(graph: FlightGraph, scratch: Scratch) -> DataFrame:
     """Arrivals, departures, degree, triangles and PageRank of every vertex."""
-    ends = endpoint_counts(graph.edges)
+    ends = endpoint_counts(graph.routes, weight=F.col("flights"))
     tri = triangle_counts(graph.routes).withColumnRenamed("value", "triangles")
-    pr = delta_pagerank(graph.edges, scratch).ranks.withColumnRenamed("value", "pagerank")
+    pr = delta_pagerank(graph.routes, scratch, weight_col="flights").ranks.withColumnRenamed("value", "pagerank")
     return (ends.join(tri, "id", "left").join(pr, "id", "left")
             .select("id", "in_degree", "out_degree", "degree",
                     F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),

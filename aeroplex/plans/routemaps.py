@@ -53,8 +53,7 @@ def kept_edges(graph: FlightGraph, flt: RouteFilter) -> DataFrame:
 def filtered_triplets(graph: FlightGraph, flt: RouteFilter) -> DataFrame:
     """One row per kept flight with both airport records and its record fields."""
     edges = graph.edges.where(flt.edge_predicate())
-    routes = kept_routes(graph, flt).drop("flights")
-    joined = edges.join(routes, ["src", "dst"])
+    joined = routes_with_records(edges, graph.airports).where(flt.state_predicate())
     return joined.select(*[F.col(c) for c in TRIPLET_COLUMNS[:14]],
                          *[F.col(src).alias(dst) for src, dst in _EDGE_OUT])
 

@@ -11,8 +11,13 @@ Storage layout under one state folder:
   delivery without accepted lines leaves a marker row in its partition, so it
   still replaces what the file held before; readers drop the markers.
 * ``quarantine/``: rejected lines of the applied deliveries, also by file.
+* ``degree_contrib/``: with ``track_degrees``, each file's arrivals and
+  departures per airport. The current counts are their sums, so replacing a
+  file's part is all that a re-delivery takes.
 * ``applied/``: one small table per committed batch listing the deliveries
-  it applied (or skipped as older than what the file already holds).
+  it applied (or skipped as older than what the file already holds), each with
+  its number of lines. If more lines of a delivery arrive later, it counts as
+  new and replaces the part that was loaded.
 
 A batch writes its data first and its log entry last. A restart after a
 failure recomputes the same batch from the log and overwrites the same
@@ -35,7 +40,7 @@ from aeroplex.sources.csv_lines import (
     rejected_lines,
 )
 
-LOG_SCHEMA = "file string, delivered_at timestamp, batch bigint, replaced boolean"
+LOG_SCHEMA = "file string, delivered_at timestamp, lines bigint, batch bigint, replaced boolean"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -87,18 +92,23 @@ class DeliveryStore:
         return 0 if last is None else int(last) + 1
 
     def apply(self, lines: DataFrame) -> int:
-        """Apply every delivery in ``lines`` not applied yet; returns deliveries applied."""
+        """Apply every delivery in ``lines`` not applied yet; returns deliveries applied.
+
+        ``lines`` must hold all lines landed so far of the deliveries it names.
+        """
         spark = self.spark
         flight_lines = lines.where(F.col("file").startswith(FLIGHT_PREFIX))
-        deliveries = flight_lines.select("file", "delivered_at").distinct()
+        deliveries = flight_lines.groupBy("file", "delivered_at").agg(F.count(F.lit(1)).alias("lines"))
         log = self.applied()
         held = log.groupBy("file").agg(F.max("delivered_at").alias("held_at"))
-        pending = deliveries.join(log.select("file", "delivered_at"), ["file", "delivered_at"], "left_anti")
+        known = log.groupBy("file", "delivered_at").agg(F.max("lines").alias("known"))
+        pending = (deliveries.join(known, ["file", "delivered_at"], "left")
+                   .where(F.col("known").isNull() | (F.col("lines") > F.col("known"))).drop("known"))
         # Deliveries in delivered_at order: for each file only the latest
-        # pending one decides its rows, and only if newer than what is held.
+        # pending one decides its rows, and only if no newer one is held.
         newest = pending.groupBy("file").agg(F.max("delivered_at").alias("delivered_at"))
         winners = (newest.join(held, "file", "left")
-                   .where(F.col("held_at").isNull() | (F.col("delivered_at") > F.col("held_at")))
+                   .where(F.col("held_at").isNull() | (F.col("delivered_at") >= F.col("held_at")))
                    .select("file", "delivered_at"))
         batch = self.next_batch()
         scratch_winners = f"{self.root.rstrip('/')}/_staging/{batch}-{uuid.uuid4().hex}"
@@ -125,84 +135,49 @@ class DeliveryStore:
                                                 F.lit(None).cast("string").alias("reason"),
                                                 F.lit(True).alias("_marker"))))
         if self.track_degrees:
-            self._merge_degrees(rows, winners, batch)
+            self._replace_degrees(rows, winners)
         with _dynamic_overwrite(spark):
             _by_file(table).write.mode("overwrite").partitionBy("file").parquet(self.flights_path)
             _by_file(rejected).write.mode("overwrite").partitionBy("file").parquet(self.quarantine_path)
         self._log(pending, winners, batch)
         return winners.count()
 
-    # --- per-airport arrival and departure counts, merged per batch -------------
+    # --- per-airport arrival and departure counts -------------------------------
 
     @property
     def contrib_path(self) -> str:
         return f"{self.root.rstrip('/')}/degree_contrib"
 
-    @property
-    def degrees_path(self) -> str:
-        return f"{self.root.rstrip('/')}/degrees"
-
     def degrees(self) -> DataFrame:
-        """Current ``(id, arrivals, departures, degree)`` of the merged counts."""
-        committed = self.applied().agg(F.max("batch")).first()[0]
-        path = None if committed is None else f"{self.degrees_path}/batch={committed}"
-        if path is None or not _exists(self.spark, path):
-            for b in range(int(committed) if committed is not None else -1, -1, -1):
-                if _exists(self.spark, f"{self.degrees_path}/batch={b}"):
-                    path = f"{self.degrees_path}/batch={b}"
-                    break
-            else:
-                return self.spark.createDataFrame([], "id string, arrivals bigint, departures bigint, degree bigint")
-        return self.spark.read.parquet(path).withColumn("degree", F.col("arrivals") + F.col("departures"))
-
-    def _merge_degrees(self, rows: DataFrame, winners: DataFrame, batch: int) -> None:
-        """New totals = old totals + the winners' counts - what their files held.
-
-        What a file held is staged once per batch before its partition is
-        replaced, so a restart of the same batch subtracts the same counts.
-        """
-        spark = self.spark
-        staged_old = f"{self.root.rstrip('/')}/_staging/old-contrib-{batch}"
-        if not _exists(spark, f"{staged_old}/_SUCCESS"):
-            if _exists(spark, self.contrib_path):
-                old = (spark.read.parquet(self.contrib_path).where(F.col("id").isNotNull())
-                       .join(winners.select("file"), "file", "left_semi"))
-            else:
-                old = spark.createDataFrame([], "file string, id string, arrivals bigint, departures bigint")
-            old.select("file", "id", "arrivals", "departures").write.mode("overwrite").parquet(staged_old)
-        old = spark.read.parquet(staged_old)
-        new = degree_contributions(rows)
-        previous = self.degrees().select("id", "arrivals", "departures")
-        merged = (previous
-                  .unionByName(new.select("id", "arrivals", "departures"))
-                  .unionByName(old.select("id", (-F.col("arrivals")).alias("arrivals"),
-                                          (-F.col("departures")).alias("departures")))
-                  .groupBy("id").agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
-                  .where((F.col("arrivals") != 0) | (F.col("departures") != 0)))
-        merged.write.mode("overwrite").parquet(f"{self.degrees_path}/batch={batch}")
+        """Current ``(id, arrivals, departures, degree)``: the sums over all files."""
+        if not _exists(self.spark, self.contrib_path):
+            return self.spark.createDataFrame([], "id string, arrivals bigint, departures bigint, degree bigint")
+        return (self.spark.read.parquet(self.contrib_path).where(F.col("id").isNotNull())
+                .groupBy("id").agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
+                .withColumn("degree", F.col("arrivals") + F.col("departures")))
+
+    def _replace_degrees(self, rows: DataFrame, winners: DataFrame) -> None:
+        """Puts the winners' counts in place of what their files held before."""
         markers = winners.select("file", F.lit(None).cast("string").alias("id"),
                                  F.lit(None).cast("bigint").alias("arrivals"),
                                  F.lit(None).cast("bigint").alias("departures"))
-        with _dynamic_overwrite(spark):
-            _by_file(new.select("file", "id", "arrivals", "departures").unionByName(markers)) \
-                .write.mode("overwrite").partitionBy("file").parquet(self.contrib_path)
+        parts = degree_contributions(rows).select("file", "id", "arrivals", "departures").unionByName(markers)
+        with _dynamic_overwrite(self.spark):
+            parts.repartition("file").write.mode("overwrite").partitionBy("file").parquet(self.contrib_path)
 
     def _log(self, pending: DataFrame, winners: DataFrame, batch: int) -> None:
         flagged = (pending.join(winners.withColumn("replaced", F.lit(True)), ["file", "delivered_at"], "left")
-                   .select("file", "delivered_at", F.lit(batch).cast("bigint").alias("batch"),
+                   .select("file", "delivered_at", "lines", F.lit(batch).cast("bigint").alias("batch"),
                            F.coalesce("replaced", F.lit(False)).alias("replaced")))
         flagged.write.mode("overwrite").parquet(f"{self.log_path}/batch={batch}")
 
 
-FILE_SPREAD = 8  # tasks (and so parquet files) one delivered file may be written by
+LINES_PER_PART = 1_000_000
 
 
 def _by_file(df: DataFrame) -> DataFrame:
-    """Cluster rows by file for a partitioned write, spreading each file over
-    up to ``FILE_SPREAD`` tasks so a very large delivery never lands in one."""
-    spread = F.pmod(F.xxhash64(F.coalesce(F.col("line_no"), F.lit(0)) if "line_no" in df.columns
-                               else F.col("id")), F.lit(FILE_SPREAD))
-    return df.repartition("file", spread)
+    """Cluster rows by file for a partitioned write, a large file's by ranges of its lines."""
+    return df.repartition("file", F.floor(F.coalesce("line_no", F.lit(0)) / LINES_PER_PART))
 
 
 class _dynamic_overwrite:

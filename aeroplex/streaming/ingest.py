@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroplex.plans.requests import command_dispatch
+from aeroplex.plans.requests import PARAMS, output_file, request_status
 from aeroplex.sources.deliveries import DeliveryStore
 from aeroplex.streaming.flights import AVAILABLE_NOW, _run
 from aeroplex.streaming.sinks import UpsertLog
@@ -20,10 +20,10 @@ def delivery_ingest(spark: SparkSession, source: str, state_dir: str, trigger: d
     """Load flight deliveries continuously as their lines land.
 
     Each micro-batch's lines are staged under its batch id. A delivery is
-    complete once a later delivery has landed; complete deliveries are applied
-    to a :class:`DeliveryStore` (which logs them, so none applies twice). When
-    an ``availableNow`` run has consumed everything, the remaining deliveries
-    are complete too and are applied.
+    taken as complete once a later delivery has landed, or when an
+    ``availableNow`` run has consumed everything, and is then applied to a
+    :class:`DeliveryStore`, which logs it, so that none applies twice. If more
+    of its lines land after that, it is applied again as a whole.
     """
     root = state_dir.rstrip("/") + "/delivery_ingest"
     store = DeliveryStore(spark, f"{root}/store")
@@ -53,12 +53,12 @@ def delivery_ingest(spark: SparkSession, source: str, state_dir: str, trigger: d
 def command_queue(spark: SparkSession, queue_dir: str):
     """An ``on_ok`` handler that starts ok requests by queueing them.
 
-    Each batch's ok requests are written under its batch id (a replayed
-    batch overwrites its own folder), where a runner such as
-    :func:`aeroplex.plans.commands.run_requests` picks up the work.
+    Each batch's ok requests are written, with their filters, under its batch id
+    (a replayed batch overwrites its own folder).
+    :func:`aeroplex.plans.commands.run_queue` runs what waits there.
     """
     def enqueue(ok: DataFrame, batch_id: int) -> None:
-        ok.select("request_id", "command", "output").write.mode("overwrite").parquet(
+        ok.select("request_id", "command", *PARAMS, "output").write.mode("overwrite").parquet(
             f"{queue_dir.rstrip('/')}/batch_id={batch_id}")
     return enqueue
 
@@ -77,7 +77,7 @@ def request_dispatch(spark: SparkSession, source: str, state_dir: str, trigger:
     reader = spark.readStream.schema(REQUESTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    checked = command_dispatch(reader.parquet(source))
+    checked = request_status(reader.parquet(source)).withColumn("output", output_file())
     log = UpsertLog(spark, f"{root}/result", ["request_id"], ["command", "status", "output"],
                     "request_id bigint, command string, status string, output string")
 

@@ -53,3 +53,17 @@ def test_unknown_command_fails_and_requests_keep_going(spark, data_root, tmp_out
     done = {r.command: r.done for r in result.where(F.col("status") == "ok").collect()}
     assert done.get("pagerank") is False
     assert any(v for k, v in done.items() if k != "pagerank")
+
+
+def test_queued_requests_run_once(spark, data_root, tmp_out):
+    folder, state = os.path.join(data_root, "sf0.001"), os.path.join(tmp_out, "state")
+    statuses = jobs.streaming_request_dispatch(spark, folder, state)
+    queue = os.path.join(state, "request_dispatch", "queue")
+    waiting = spark.read.parquet(queue)
+    assert waiting.count() == statuses.where("status = 'ok'").count()
+    # Only the quick commands, so that the test stays short.
+    short = os.path.join(tmp_out, "short")
+    waiting.where(F.col("command").isin("degree", "numEdges", "triplets")).write.parquet(short)
+    ran = commands.run_queue(spark, folder, short, os.path.join(tmp_out, "out"))
+    assert ran.count() == spark.read.parquet(short).count() and ran.where("not done").count() == 0
+    assert commands.run_queue(spark, folder, short, os.path.join(tmp_out, "out")).count() == 0

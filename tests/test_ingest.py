@@ -16,6 +16,7 @@ from aeroplex import jobs
 from aeroplex.schemas import FLIGHT_COLUMNS
 from aeroplex.sources import csv_lines
 from aeroplex.sources.deliveries import DeliveryStore
+from aeroplex.streaming.ingest import delivery_ingest
 
 HEADER = ",".join(FLIGHT_COLUMNS)
 _INT = re.compile(r"-?[0-9]+")
@@ -117,6 +118,33 @@ def test_restart_after_failed_commit(spark, tmp_path, monkeypatch):
     assert {r.id: (r.arrivals, r.departures) for r in store.degrees().collect()} == {"AAA": (0, 1), "BBB": (1, 0)}
 
 
+def test_restart_with_a_further_redelivery(spark, tmp_path, monkeypatch):
+    t0 = datetime(2008, 3, 1)
+    store = DeliveryStore(spark, str(tmp_path / "store"), track_degrees=True)
+    store.apply(_delivery(spark, "ontime/a.csv", t0, [1, 2]).union(_delivery(spark, "ontime/b.csv", t0, [3, 4, 5])))
+    later = _delivery(spark, "ontime/a.csv", t0 + timedelta(days=1), [7])
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("stopped before the log was written")
+
+    monkeypatch.setattr(DeliveryStore, "_log", crash)
+    with pytest.raises(RuntimeError):
+        store.apply(later)
+    monkeypatch.undo()
+    store.apply(later.union(_delivery(spark, "ontime/b.csv", t0 + timedelta(days=2), [8])))
+    assert sorted(r.FlightNum for r in store.flights().collect()) == ["7", "8"]
+    assert {r.id: (r.arrivals, r.departures) for r in store.degrees().collect()} == {"AAA": (0, 2), "BBB": (2, 0)}
+
+
+def test_delivery_split_over_two_streaming_runs(spark, tmp_path):
+    lines = _delivery(spark, "ontime/a.csv", datetime(2008, 3, 1), [1, 2, 3, 4])
+    source, state = str(tmp_path / "lines"), str(tmp_path / "state")
+    lines.where("line_no <= 3").write.parquet(source)
+    assert sorted(r.FlightNum for r in delivery_ingest(spark, source, state).collect()) == ["1", "2"]
+    lines.where("line_no > 3").write.mode("append").parquet(source)
+    assert sorted(r.FlightNum for r in delivery_ingest(spark, source, state).collect()) == ["1", "2", "3", "4"]
+
+
 def test_airport_lines(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     airports = jobs.airport_csv_ingest(spark, folder)
