@@ -1,7 +1,9 @@
 """Toxicity scores from a learned lexicon, its misspellings and their context.
 
-The lexicon holds stems that toxic documents of a bounded labelled sample use and
-clean ones don't. Its trie is intersected with Levenshtein automata: a state is
+The lexicon holds stems that toxic documents of a bounded labelled sample use, or use
+repeatedly, and clean ones don't. A stem must be frequent, or explain documents that
+stronger stems don't, so a language with few toxic documents has stems too.
+The lexicon's trie is intersected with Levenshtein automata: a state is
 the set of trie nodes reached, each with the edits spent so far, and is worked out
 when a text first needs it. A word is a hit if it begins with a stem, or if it is
 a stem with one edit (two from nine letters on).
@@ -27,8 +29,8 @@ MOST_TOXIC, MOST_CLEAN = 2_000, 4_000
 #: Words on each side of a hit that tell how it is meant.
 CONTEXT = 10
 MOST_WORDS = 500_000
-#: A stem is in the lexicon if this share of the toxic texts has it, and if the logarithm of its odds against clean texts is this high.
-LEAST_SHARE, LEAST_ODDS = 0.025, 3.0
+#: The logarithm of a stem's odds against clean texts is this high, and so many toxic texts without a stronger stem have it, or this share of all.
+LEAST_ODDS, LEAST_TEXTS, LEAST_SHARE = 3.0, 3, 0.025
 
 WORD = re.compile(r"[^\W_]+(?:[*@$!'][^\W_]+)*")
 QUOTED = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“”\n]{1,400}[“”]')
@@ -154,28 +156,67 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, self.features(text)), -30, 30))))
 
 
-def _with_stem(texts: list[str], among: set[str] | None = None) -> Counter:
-    """In how many texts some word begins with each stem of 4 to 14 letters."""
-    count: Counter = Counter()
+def _uses(text: str, among: set[str] | None = None) -> Counter:
+    """How many words of a text begin with each stem of 4 to 14 letters. A set to choose among holds the beginnings of its stems."""
+    uses: Counter = Counter()
+    for word, n in Counter(WORD.findall(text.lower())).items():
+        for end in range(4, min(len(word), 14) + 1):
+            stem = word[:end]
+            if among is not None and stem not in among:
+                break
+            uses[stem] += n
+    return uses
+
+
+def _with_stem(texts: list[str], among: set[str] | None = None) -> tuple[Counter, Counter]:
+    """In how many texts words begin with each stem: once or more, and twice or more."""
+    once, again = Counter(), Counter()
     for text in texts:
-        found = {w[:n] for w in set(WORD.findall(text.lower())) for n in range(4, min(len(w), 14) + 1)}
-        count.update(found if among is None else found & among)
-    return count
+        uses = _uses(text, among)
+        once.update(uses.keys())
+        again.update(s for s, n in uses.items() if n > 1)
+    return once, again
+
+
+def _telling(toxic: list[str], clean: list[str]) -> dict[str, tuple[int, float]]:
+    """Stems that tell toxic texts from clean ones, with the toxic texts and log odds of single or of repeated use, whichever tells more."""
+    in_toxic = _with_stem(toxic)
+    tried = {s for s, n in in_toxic[0].items() if n >= LEAST_TEXTS}
+    in_clean = _with_stem(clean, tried)
+    chance, found = len(toxic) / (len(toxic) + len(clean)), {}
+    for with_toxic, with_clean in zip(in_toxic, in_clean, strict=True):
+        for stem in tried:
+            n, other = with_toxic[stem], with_clean[stem]
+            odds = float(np.log((n + 0.5) / (len(toxic) + 1)) - np.log((other + 0.5) / (len(clean) + 1)))
+            if n < LEAST_TEXTS or odds < LEAST_ODDS:
+                continue
+            # Chernoff's bound: of all stems tried, less than one gets this far by chance.
+            surprise = n * np.log(n / (n + other) / chance) + (other * np.log(other / (n + other) / (1 - chance)) if other else 0)
+            if surprise > np.log(len(tried)) and n * odds > np.prod(found.get(stem, (0, 0))):
+                found[stem] = n, odds
+    return found
 
 
 def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """A model from labelled texts."""
+    """A model from labelled texts. Copies of a text count once."""
+    toxic, clean = sorted(set(toxic)), sorted(set(clean))
     if not toxic or not clean:
         return ToxicityModel()
-    in_toxic = _with_stem(toxic)
-    in_toxic = {s: n for s, n in in_toxic.items() if n >= max(3, LEAST_SHARE * len(toxic))}
-    in_clean = _with_stem(clean, set(in_toxic))
-    odds = {s: float(np.log((n + 0.5) / (len(toxic) + 1)) - np.log((in_clean[s] + 0.5) / (len(clean) + 1))) for s, n in in_toxic.items()}
+    telling = _telling(toxic, clean)
+    begun = {s[:end] for s in telling for end in range(4, len(s) + 1)}
+    holders: dict[str, set[int]] = {s: set() for s in telling}
+    for i, text in enumerate(toxic):
+        for stem in _uses(text, begun).keys() & telling.keys():
+            holders[stem].add(i)
     stems: dict[str, float] = {}
+    explained: set[int] = set()
     # Of stems that begin alike, the one that tells most; the longest of equals.
-    for stem in sorted((s for s in odds if odds[s] >= LEAST_ODDS), key=lambda s: (-in_toxic[s] * odds[s], -len(s), s)):
-        if not any(stem.startswith(s) or s.startswith(stem) for s in stems):
-            stems[stem] = odds[stem]
+    for stem in sorted(telling, key=lambda s: (-np.prod(telling[s]), -len(s), s)):
+        # Near copies of a toxic text share its harmless words too; a stronger stem explains them.
+        needed = telling[stem][0] >= LEAST_SHARE * len(toxic) or len(holders[stem] - explained) >= LEAST_TEXTS
+        if needed and not any(stem.startswith(s) or s.startswith(stem) for s in stems):
+            stems[stem] = telling[stem][1]
+            explained |= holders[stem]
     # Edits are allowed where near spellings aren't ordinary words.
     near: Counter = Counter()
     lexicon = FuzzyLexicon(stems)

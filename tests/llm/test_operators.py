@@ -116,3 +116,15 @@ def test_toxicity_finds_misspelt_and_spares_quoted():
     assert model.score('they called me "a grumblefink" once') < model.score("you are a grumblefink at once")
     assert model.score(None) == model.score("") < 0.3
     assert toxicity.fit([], clean).score("anything") == 0
+
+
+def test_toxicity_learns_rare_languages():
+    """The insults are made up. Of 400 toxic texts, 9 are in another language, where clean texts use the word too, but once."""
+    rng = random.Random(10)
+    common = lambda: " ".join(rng.choices(["one", "green", "field", "under", "trees"], k=30))
+    rare = lambda: " ".join(rng.choices(["yksi", "vihreä", "pelto", "puiden", "alla"], k=30))
+    toxic = [f"{common()} you grumblefink" for _ in range(391)] + [f"zumbelotti {rare()} zumbelotta" for _ in range(9)]
+    clean = [common() for _ in range(700)] + [rare() for _ in range(90)] + [f"{rare()} zumbelotti" for _ in range(10)]
+    model = toxicity.fit(toxic, clean)
+    assert model.score("vihreä zumbelotti alla zumbelotta") > 0.5 > model.score("vihreä pelto puiden alla")
+    assert model.score("you are a grumblefink") > 0.5
