@@ -15,9 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-#: Documents that a model is fitted on, at most; trigrams are counted in so many buckets.
+#: Documents of each language that a model is fitted on, at most; trigrams are counted in so many buckets.
 MOST_DOCUMENTS, BUCKETS = 8_000, 1 << 16
+#: Parts that a language's documents are dealt into before the sample is picked.
+PARTS = 64
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 #: Letters stay, all else in ASCII is a space.
@@ -75,10 +78,13 @@ class LanguageModel:
 
 
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", most: int = MOST_DOCUMENTS) -> LanguageModel:
-    """Fits a model on documents with a known language, at most so many, picked by a hash of their key."""
+    """Fits a model on documents with a known language, at most so many of each, picked by a hash of their key."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    ids = known.select(key).orderBy(F.xxhash64(key), key).limit(most)
-    sample = known.join(F.broadcast(ids), key).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    ids = known.select(key, F.col(lang).alias("lang"), F.xxhash64(key).alias("hash"))
+    # Each part keeps its first documents, so no task sorts all of a common language.
+    for dealt in (["lang", F.pmod(F.xxhash64("hash"), F.lit(PARTS))], ["lang"]):
+        ids = ids.withColumn("rank", F.row_number().over(Window.partitionBy(*dealt).orderBy("hash", key))).where(F.col("rank") <= most)
+    sample = known.join(F.broadcast(ids.select(key).distinct()), key).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def counted(part: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(BUCKETS)

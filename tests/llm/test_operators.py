@@ -107,6 +107,13 @@ def test_languages_of_a_mixture(spark):
     assert model.shares(say("xx", 60) + " " + say("yy", 20))["xx"] == pytest.approx(0.75, abs=0.1)
 
 
+def test_every_language_is_learned(spark):
+    docs = [(i, "lorem ipsum dolor amet", "xx") for i in range(2000)] + [(5000, "kuvat talo mies yksi", "yy")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    model = languages.learn(docs, most=20)
+    assert model.names == ["xx", "yy"] and model.predict("yksi talo")[0] == "yy"
+
+
 def test_toxicity_finds_misspelt_and_spares_quoted():
     """The insults are made up."""
     rng = random.Random(9)
