@@ -54,12 +54,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str, ranks: bytes | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, loaded as one batch."""
+    """Documents and tokens by source, language and tokenizer version, loaded in batches that also revise, delete and repeat counts."""
     docs = _documents(spark, folder)
     counts = docs.select("doc_id", "source", "lang", F.lit("byte_bpe_multi_50k").alias("tokenizer"), token_count(spark, F.col("text"), ranks or bpe.read_ranks()).alias("tokens"))
     counts = stored(counts)
     totals = TokenTotals(spark, scratch(spark))
-    totals.commit("load", changes(counts.limit(0), counts))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
+    # The first batch has outdated counts in part 1, and part 2 too early: the second revises the one and deletes the other.
+    early = counts.where(part < 3).withColumn("tokens", F.col("tokens") + (part == 1).cast("long"))
+    revised = counts.where(part < 2)
+    totals.commit("early", changes(counts.limit(0), early))
+    totals.commit("revised", changes(early, revised))
+    for _ in range(2):  # sent again, it counts once
+        totals.commit("rest", changes(revised, counts))
     return totals.totals()
 
 

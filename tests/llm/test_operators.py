@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from aeroplex.llm import bpe, chat, fingerprints, languages, mixing, toxicity, vectors
+from aeroplex.llm import bpe, chat, fingerprints, languages, mixing, queries, toxicity, vectors
 from aeroplex.llm.token_counts import CHANGES, TokenTotals, changes
 
 
@@ -46,6 +46,24 @@ def test_token_totals(spark, tmp_path):
     assert totals.commit("empty", spark.createDataFrame([], CHANGES))
 
 
+def test_token_totals_of_a_table_in_batches(spark, tmp_path, monkeypatch):
+    applied, taken_away = [], []
+
+    class Watched(TokenTotals):
+        def commit(self, batch, signed):
+            taken_away.append(signed.where("documents < 0").count())
+            applied.append(super().commit(batch, signed))
+            return applied[-1]
+
+    monkeypatch.setattr(queries, "TokenTotals", Watched)
+    rows = [(i, "a" * (i % 3), "xy"[i % 2], None) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    ranks = b"YQ== 0"  # one token, the letter a
+    found = {(r.source, r.documents, r.tokens) for r in queries.token_totals(spark, str(tmp_path), ranks).collect()}
+    assert found == {(s, 20, sum(len(r[1]) for r in rows if r[2] == s)) for s in "xy"}
+    assert any(taken_away) and applied.count(False) == 1
+
+
 def test_mix_meets_its_target(spark):
     rows = [(i, "large" if i % 10 else ("small" if i % 20 else None), "some words here", 1) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, mix_pass int")
