@@ -1,12 +1,14 @@
 """Byte-level BPE as a lazily determinised transducer, and a streaming decoder.
 
 The merges of a vocabulary define, for every prefix of a piece, exactly one
-last token: the one whose neighbour on the left is *compatible* with it, that
-is, merging the two tokens' bytes gives the same two tokens again. Reading a
-piece byte by byte therefore needs no merge loop. A state holds the bytes whose
-tokens are still open and the token before them; reading a byte leads to
-another state and emits the tokens that no later byte can change. Transitions
-are worked out when first needed and then reused, for all pieces.
+last token: the longest one there whose neighbour on the left is *compatible*
+with it, that is, merging the two tokens' bytes gives the same two tokens again.
+Reading a piece byte by byte therefore needs no merge loop. A state holds the
+places where a token that isn't complete yet may have begun, as nodes of the
+vocabulary's trie, each with the token before it. Reading a byte leads to another
+state and its last token; tokens are settled once all these places agree on them,
+at the latest after the longest token's length. Transitions are worked out when
+first needed and then reused, for all pieces.
 
 Texts are split by the vocabulary's pattern first; each match is encoded on its
 own. A null text encodes to no tokens. Special tokens are ordinary text.
@@ -18,10 +20,13 @@ import base64
 import codecs
 import hashlib
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -32,15 +37,18 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Cached transitions and pieces; a full cache starts anew, so memory stays bounded.
-MOST_STATES = 300_000
-MOST_PIECES = 400_000
+#: The same pattern for texts of ASCII characters, which the standard library splits in a third of the time.
+ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+#: Transitions kept before the transducer starts anew, and pieces in each half of their
+#: cache: about 100 and 2 x 35 MB in every Python worker.
+MOST_TRANSITIONS, MOST_PIECES = 400_000, 150_000
 #: Longer pieces (a run of 100,000 letters, say) aren't kept in the cache.
 LONGEST_CACHED = 64
+#: Bytes of a long piece that are read before its settled tokens are emitted.
+READ_AT_ONCE = 4096
 #: Ids whose bytes a streaming decode hands over at once.
 DECODED_AT_ONCE = 4096
 NEVER = 1 << 60
-BYTES = [bytes((b,)) for b in range(256)]
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -48,23 +56,22 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
-class _State:
-    """Open bytes and the token before them; for each open position the token that
-    ends there, and as bits the positions where tokens end on the way to it. Live
-    positions are those where a token that isn't complete yet may have begun.
-    """
-
-    __slots__ = ("ends", "final", "left", "live", "next", "open", "ways")
+class _Pieces(dict):
+    """Pieces to their tokens. A full cache gives up those not asked for since it was last full."""
 
-    def __init__(self, left: int, open_: bytes, ends: list[int], ways: list[int], live: list[int]):
-        self.left, self.open, self.ends, self.ways, self.live = left, open_, ends, ways, live
-        self.next: dict[int, tuple[_State, tuple[int, ...]]] = {}
-        self.final: tuple[int, ...] | None = None
+    def __init__(self, encode_piece):
+        self.encode_piece, self.older = encode_piece, {}
 
-
-def _along(ends: list[int], way: int) -> tuple[int, ...]:
-    """The tokens that end at the positions of a way."""
-    return tuple([ends[at] for at in range(1, way.bit_length()) if way >> at & 1])
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = tuple(self.encode_piece(piece.encode()))
+        if len(piece) <= LONGEST_CACHED:
+            if len(self) >= MOST_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
 
 
 class BytePairTransducer:
@@ -73,32 +80,42 @@ class BytePairTransducer:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.token = {i: t for t, i in ranks.items()}
+        self.length = {i: len(t) for t, i in ranks.items()}
         self.split = regex.compile(pattern).findall
-        #: What the bytes since a position can be: twice the token's id, or -2 if
-        #: they are none, plus 1 if some longer token begins with them.
-        self.begun = {t[:n]: -1 for t in ranks for n in range(1, len(t))}
-        for t, i in ranks.items():
-            self.begun[t] = 2 * i + (t in self.begun)
-        self.edges: tuple[dict[int, list[tuple[bytes, int]]], ...] = ({}, {})
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.split_ascii = re.compile(ASCII_PATTERN).findall if pattern == SPLIT_PATTERN else self.split
+        nodes = {b"": 0}
+        for t in ranks:
+            for n in range(1, len(t) + 1):
+                nodes.setdefault(t[:n], len(nodes))
+        #: The trie. A node is a multiple of 256, so that a node plus a byte names the way to the next node;
+        #: a node's place in the lists below is a 256th of it: the token it stands for (or -1), its depth, and whether it has branches.
+        self.child = {(nodes[t[:-1]] << 8) + t[-1]: n << 8 for t, n in nodes.items() if t}
+        self.whole = array("i", (ranks.get(t, -1) for t in nodes))
+        self.depth = array("i", map(len, nodes))
+        self.inner = bytearray(len(nodes))
+        for edge in self.child:
+            self.inner[edge >> 8] = 1
+        self.edges: tuple[dict[int, tuple[tuple[bytes, int], ...]], ...] = ({}, {})
+        self.pieces = _Pieces(self.encode_piece)
         self._restart()
 
     def _restart(self) -> None:
-        self.start = _State(-1, b"", [-1], [1], [0])
-        self.states = {(-1, b""): self.start}
-
-    def _merge(self, data: bytes, until: int = 1) -> list[bytes]:
-        """Merges applied one by one, lowest rank first, until so many parts are left."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > until:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], NEVER), i) for i in range(len(parts) - 1))
-            if rank == NEVER:
-                break
+        #: For each state, the nodes of the places where a token may have begun, each followed by the token before it.
+        #: The number of a state is a multiple of 256 too.
+        self.states: list[tuple[int, ...]] = [(0, -1)]
+        self.numbers = {(0, -1): 0}
+        self.next: dict[int, int] = {}
+        self.fits: dict[int, bool] = {}
+
+    def _parts(self, token: bytes) -> list[bytes]:
+        """The two parts whose merge makes a token."""
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            _, at = min((self.ranks.get(parts[i] + parts[i + 1], NEVER), i) for i in range(len(parts) - 1))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+    def _edge(self, token: int, side: int) -> tuple[tuple[bytes, int], ...]:
         """The parts that lie at one end of a token as its merges build it, from the byte
         to the whole, each with the rank of the merge that takes it up.
         """
@@ -106,10 +123,10 @@ class BytePairTransducer:
         if found is None:
             data = self.token[token]
             if len(data) == 1:
-                found = [(data, NEVER)]
+                found = ((data, NEVER),)
             else:
-                part = self._merge(data, 2)[side]
-                found = [*self._edge(self.ranks[part], side)[:-1], (part, token), (data, NEVER)]
+                part = self._parts(data)[side]
+                found = (*self._edge(self.ranks[part], side)[:-1], (part, token), (data, NEVER))
             self.edges[side][token] = found
         return found
 
@@ -119,10 +136,10 @@ class BytePairTransducer:
         A pair across the border is merged if its rank comes before that of
         either part's next merge (at equal ranks the leftmost pair comes first).
         """
-        a, b = iter(self._edge(left, 1)), iter(self._edge(right, 0))
+        a, b, rank = iter(self._edge(left, 1)), iter(self._edge(right, 0)), self.ranks.get
         (x, grow_x), (y, grow_y) = next(a), next(b)
         while True:
-            across = self.ranks.get(x + y, NEVER)
+            across = rank(x + y, NEVER)
             if across < grow_x and across <= grow_y:
                 return False
             if grow_x <= grow_y:
@@ -132,68 +149,65 @@ class BytePairTransducer:
             else:
                 y, grow_y = next(b)
 
-    def _step(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        data = state.open + BYTES[byte]
-        n, ends, ways, fits, live = len(data), state.ends, state.ways, self.fits, []
-        found, way, settled, begun = None, 0, -1, self.begun.get
-        for k in state.live:
-            token = begun(data[k:])
-            if token is None:
+    def _step(self, state: int, byte: int) -> int:
+        """Works out the state that a byte leads to. Its last entry is the last token up to there."""
+        found, live, child, fits = -1, (), self.child.get, self.fits
+        places = iter(self.states[state >> 8])
+        for node, before in zip(places, places, strict=True):  # the earliest place first, so the longest token is tried first
+            node = child(node + byte)
+            if node is None:
                 continue
-            if token & 1:
-                live.append(k)
-                settled &= ways[k]
-            if found is None and (token := token >> 1) >= 0:
-                left = ends[k] if k else state.left
-                fit = left < 0 or fits.get((left, token))
+            if self.inner[node >> 8]:
+                live += (node, before)
+            if found < 0 and (token := self.whole[node >> 8]) >= 0:
+                pair = before << 20 | token
+                fit = before < 0 or fits.get(pair)
                 if fit is None:
-                    if len(fits) >= MOST_STATES:
-                        fits.clear()
-                    fit = fits[left, token] = self._compatible(left, token)
+                    fit = fits[pair] = self._compatible(before, token)
                 if fit:
-                    found, way = token, ways[k] | 1 << n
-        ends, ways = [*ends, found], [*ways, way]
-        cut = (settled & way).bit_length() - 1
-        out = _along(ends, way & (2 << cut) - 1) if cut else ()
-        key = (out[-1] if out else state.left, data[cut:])
-        after = self.states.get(key)
+                    found = token
+        live += (0, found)
+        after = self.numbers.get(live)
         if after is None:
-            live.append(n)
-            after = self.states[key] = _State(*key, ends[cut:], [w >> cut | 1 for w in ways[cut:]], [k - cut for k in live])
-        return after, out
+            after = self.numbers[live] = len(self.states) << 8
+            self.states.append(live)
+        self.next[state + byte] = after
+        return after
+
+    def _back(self, passed: list[int], at: int) -> list[int]:
+        """The tokens up to a position, by the states passed on the way."""
+        out = []
+        while at:
+            out.append(self.states[passed[at - 1] >> 8][-1])
+            at -= self.length[out[-1]]
+        out.reverse()
+        return out
 
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+    def _settled(self, passed: list[int]) -> list[int]:
+        """The tokens that every way on begins with."""
+        nodes = self.states[passed[-1] >> 8][::2]
+        return os.path.commonprefix([self._back(passed, len(passed) - self.depth[node >> 8]) for node in nodes])
+
+    def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return (whole,)
-        if len(self.states) > MOST_STATES:
+        if len(self.next) > MOST_TRANSITIONS:
             self._restart()
-        state, out = self.start, []
-        for byte in piece:
-            step = state.next.get(byte)
-            if step is None:
-                step = state.next[byte] = self._step(state, byte)
-            state, emitted = step
-            if emitted:
-                out += emitted
-        if state.final is None:
-            state.final = _along(state.ends, state.ways[-1])
-        return (*out, *state.final)
+        following, state, passed, out = self.next.get, 0, [], []
+        for at in range(0, len(piece), READ_AT_ONCE):
+            if at:
+                settled = self._settled(passed)
+                out += settled
+                del passed[: sum(self.length[i] for i in settled)]
+            for byte in piece[at : at + READ_AT_ONCE]:
+                after = following(state + byte)
+                state = self._step(state, byte) if after is None else after
+                passed.append(state)
+        return out + self._back(passed, len(passed))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text."""
-        known, out = self.pieces, []
-        for piece in self.split(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.encode_piece(piece.encode())
-                if len(piece) <= LONGEST_CACHED:
-                    if len(known) >= MOST_PIECES:
-                        known.clear()
-                    known[piece] = ids
-            out += ids
-        return out
+        split = self.split_ascii if text.isascii() else self.split
+        return list(chain.from_iterable(map(self.pieces.__getitem__, split(text))))
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         """The bytes that ids stand for."""
@@ -227,10 +241,13 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "
     """Adds a column of token ids; a column of that name is replaced. Null texts give empty arrays."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encoded(texts):
-        coder = _shared(shared.value, pattern)
-        return texts.map(lambda t: coder.encode(t) if t else [])
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def encoded(texts: pa.Array) -> pa.Array:
+        coder, flat, ends = _shared(shared.value, pattern), array("i"), np.zeros(len(texts) + 1, np.int32)
+        for i, value in enumerate(texts, 1):
+            flat.extend(coder.encode(value.as_py() or ""))
+            ends[i] = len(flat)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(flat, np.int32) if flat else [], pa.int32()))
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
@@ -246,6 +263,7 @@ def round_trip(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _shared(shared.value, pattern)
+        decimal = {i: str(i) for i in coder.token}.__getitem__
         for batch in batches:
             rows = []
             for value in batch.column(1):
@@ -253,7 +271,7 @@ def round_trip(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "
                 decoded = hashlib.sha256()
                 for part in coder.decode_stream(ids):
                     decoded.update(part.encode())
-                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), decoded.hexdigest()))
+                rows.append((len(ids), hashlib.sha256(",".join(map(decimal, ids)).encode()).hexdigest(), decoded.hexdigest()))
             n, of_ids, of_text = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
