@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroplex.llm import bpe, jaccard, languages, mixing, substrings, toxicity, vectors
+from aeroplex.llm import bpe, jaccard, languages, mixing, substrings, toxicity, url_rules, vectors
 from aeroplex.llm.tables import scratch, stored
 from aeroplex.llm.token_counts import TokenTotals, changes, token_count
 
@@ -17,6 +17,8 @@ from aeroplex.llm.token_counts import TokenTotals, changes, token_count
 TOXIC_FROM = 0.3
 #: How much more often than the least repeated source another may be seen in a mix.
 MOST_REPEATS = 2.0
+#: Which pages to take whatever their labels say: verdict, host and path.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +89,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str, ranks: bytes | None = None) -> DataFrame:
     """Each document's token ids and the text decoded from them, as digests."""
     return bpe.round_trip(_documents(spark, folder), ranks or bpe.read_ranks())
+
+
+def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by its URL alone: by the given rules, then by what is mined from the labels of the documents that URLs end with."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    document = F.regexp_extract(url_rules.path(F.col("url")), r"/(\d{1,18})(?:\.\w+|/)?$", 1)
+    labelled = pages.withColumn("doc_id", document.try_cast("long")).join(labels, "doc_id")
+    return url_rules.with_verdicts(pages, URL_RULES, url_rules.learn(labelled)).select("page_id", "host", "path", "rule", "verdict")
