@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Tokens of a window, and of the history that it may repeat. Tokens are words here, and 4 for a turn's marks.
+#: Tokens of a window, and of the history that it may repeat, and those of a turn's marks.
 BUDGET, HISTORY, MARKS = 512, 128, 4
 LEARNED = "assistant"
 PLAIN = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
@@ -29,6 +29,11 @@ TURN = re.compile(r"\[INST\](.*?)\[/INST\](.*?)</s>", re.DOTALL)
 WINDOWS = "window int, formatted string, n_repeated int, learned array<struct<start:int,end:int>>"
 
 
+def estimated_tokens(text: str) -> int:
+    """Tokens of a text: its words, or a quarter of its bytes where that is more, as in scripts without spaces."""
+    return max(len(text.split()), -(-len(text.encode()) // 4))
+
+
 def escape(text: str) -> str:
     """A text without control strings."""
     return PLAIN.sub(r"\1\\\2\3", text)
@@ -61,7 +66,7 @@ def windows(turns: Iterable[tuple[str, str]], budget: int = BUDGET, history: int
     sums, repeated, number = [0], 0, 0  # sums: tokens before each held turn, and of all
     fixed = 0
     for i, turn in enumerate(turns):
-        cost = len(turn[1].split()) + MARKS
+        cost = estimated_tokens(turn[1]) + MARKS
         if len(held) > repeated and fixed + sums[-1] + cost > budget:
             yield _window(number, system * (number > 0) + held[:repeated], held[repeated:])
             number += 1
@@ -76,7 +81,7 @@ def windows(turns: Iterable[tuple[str, str]], budget: int = BUDGET, history: int
         held.append(turn)
         sums.append(sums[-1] + cost)
         if number and not fixed and system:
-            fixed = len(system[0][1].split()) + MARKS
+            fixed = estimated_tokens(system[0][1]) + MARKS
     if held:
         yield _window(number, system * (number > 0) + held[:repeated], held[repeated:])
 

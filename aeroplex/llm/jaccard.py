@@ -21,6 +21,7 @@ that occur.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import combinations
 from math import comb
@@ -30,17 +31,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeroplex.llm.components import components
-from aeroplex.llm.tables import stored
+from aeroplex.llm.tables import lent, stored
 from aeroplex.llm.words import U64, Words, mixed, runs_hashed, word_blocks
 
 #: Rows that an inverted list costs for each of its entries: counting, joining, comparing.
 LIST_COST = 4
 #: One document in so many is looked at for widespread shingles, and at most so many shingles are told to all tasks (8 bytes each).
 SAMPLED, WIDESPREAD = 16, 500_000
-#: Sets compared at once, and columns of their matrix.
-BLOCK, COLUMNS = 1024, 4096
+#: Sets and shingles of one block of a family, and columns of the matrix that compares two blocks.
+BLOCK, BLOCK_SHINGLES, COLUMNS = 1024, 2_000_000, 4096
 
 
 def shared_needed(s: int, t: int, percent: int) -> int:
@@ -158,9 +160,15 @@ def _listed_rows(size: int, percent: int, limit: int, widespread):
     return rows
 
 
+@F.arrow_udf(T.BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts in half the space, for shuffles."""
+    return pa.array([None if t is None else zlib.compress(t.encode(), 1) for t in texts.to_pylist()], pa.binary())
+
+
 def _sets(texts, size: int) -> list[np.ndarray]:
     out = []
-    for block in word_blocks(pa.array(texts, pa.large_string()), folded=True):
+    for block in word_blocks(pa.array([zlib.decompress(t).decode() for t in texts], pa.large_string()), folded=True):
         text, hashes = shingles(block, size)
         out += np.split(hashes, _bounds(text, len(block))[1:-1])
     return out
@@ -210,8 +218,9 @@ def _family_links(size: int, percent: int):
 def _pair_links(size: int, percent: int):
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(_sets(batch["text_a"], size), _sets(batch["text_b"], size), strict=True)], int)
-            yield batch.loc[100 * shared >= percent * (batch["n_a"] + batch["n_b"] - shared), ["a", "b"]]
+            a, b = (_sets(batch[f"text_{side}"], size) for side in "ab")
+            shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b, strict=True)], int)
+            yield batch.loc[100 * shared >= percent * (np.array([len(x) for x in (*a, *b)], int).reshape(2, -1).sum(axis=0) - shared), ["a", "b"]]
 
     return links
 
@@ -233,39 +242,41 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     firsts = stored(sets.where("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("id")))
     limit = light_limit({r.n: r["count"] for r in firsts.groupBy("n").count().collect()}, percent)
 
-    subsets = docs.where(F.length("text") > 0).mapInArrow(_subset_rows(size, percent, limit), "subset long, id long, least boolean").join(firsts, "id", "left_semi")
-    middle = subsets.groupBy("subset").agg(F.min(F.when(F.col("least"), F.col("id"))).alias("b"), F.count("*").alias("n")).where("n > 1 and b is not null")
-    light = subsets.join(middle, "subset").select(F.col("id").alias("a"), "b")
+    subsets = docs.where(F.length("text") > 0).mapInArrow(_subset_rows(size, percent, limit), "subset long, id long, least boolean")
+    with lent(subsets.join(firsts, "id", "left_semi").select("subset", "id", "least")) as subsets:
+        middle = subsets.groupBy("subset").agg(F.min(F.when(F.col("least"), F.col("id"))).alias("b"), F.count("*").alias("n")).where("n > 1 and b is not null")
+        light = stored(subsets.join(middle, "subset").where("id <> b").select(F.col("id").alias("a"), "b").distinct())
 
     sampled = docs.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).select("text")
     common = sampled.mapInArrow(_sampled_rows(size), "shingle long").groupBy("shingle").count().where("count > 4").orderBy(F.desc("count"), "shingle").limit(WIDESPREAD)
     widespread = spark.sparkContext.broadcast(np.sort(np.array([r.shingle for r in common.toLocalIterator()], np.int64).view(U64)))
 
-    listed = docs.mapInArrow(_listed_rows(size, percent, limit, widespread), "shingle long, id long, n int")
     recurring = lambda rows: rows.join(rows.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi")
-    listed = stored(recurring(listed).join(firsts, "id", "left_semi"))
-    listed = stored(recurring(listed))
+    with lent(docs.mapInArrow(_listed_rows(size, percent, limit, widespread), "shingle long, id long, n int").join(firsts.select("id"), "id", "left_semi")) as listed:
+        listed = stored(recurring(listed))
 
     nearest = listed.join(listed.groupBy("shingle").agg(F.min("id").alias("b")), "shingle").groupBy("id", "b").count()
     nearest = nearest.groupBy("id").agg(F.sum("count").alias("all"), F.max(F.struct("count", -F.col("b"))).alias("best"))
     families = components(nearest.where("2 * best.count >= all").select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b")))
-    families = stored(families.withColumnRenamed("component", "family"))
+    families = stored(families.withColumnRenamed("component", "family").join(firsts.select("id", "n"), "id"))
 
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    texts = docs.select("id", packed("text").alias("text"))
+    blocks = families.groupBy("family").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
     members = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     members = members.select("id", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    within = members.join(docs, "id").groupBy("family", "low", "high").applyInPandas(_family_links(size, percent), "a long, b long")
+    within = stored(members.join(texts, "id").groupBy("family", "low", "high").applyInPandas(_family_links(size, percent), "a long, b long"))
 
-    placed = listed.join(families, "id", "left").withColumn("family", F.coalesce("family", "id"))
+    placed = listed.join(families.select("id", "family"), "id", "left").withColumn("family", F.coalesce("family", "id"))
     mixed_lists = placed.groupBy("shingle").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x < y").select("shingle")
     placed = stored(placed.join(mixed_lists, "shingle", "left_semi"))
     a, b = (placed.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "family"))) for side in "ab")
     pairs = a.join(b, "shingle").where(f"family_a < family_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    pairs = stored(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b").distinct())
-    texts = lambda side: docs.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
-    across = pairs.join(texts("a"), "a").join(texts("b"), "b").mapInPandas(_pair_links(size, percent), "a long, b long")
+    # Links of light sets rest on a hash of what they share, so their texts are compared too.
+    pairs = stored(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).union(light).distinct())
+    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    across = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_pair_links(size, percent), "a long, b long"))
 
-    groups = components(light.union(within).union(across))
+    groups = components(within.union(across))
     firsts = firsts.join(groups, "id", "left").select("n", "x", "y", F.coalesce("component", "id").alias("component"))
     return sets.join(firsts, ["n", "x", "y"], "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

@@ -8,7 +8,6 @@ the number of trigrams (the Bayesian information criterion).
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ MOST_DOCUMENTS, BUCKETS = 8_000, 1 << 16
 #: Parts that a language's documents are dealt into before the sample is picked.
 PARTS = 64
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Letters stay, all else in ASCII is a space.
 PLAIN = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
@@ -46,7 +44,7 @@ class LanguageModel:
 
     def shares(self, text: str | None) -> dict[str, float]:
         """Shares of the languages that a text is written in; none if it has no letter."""
-        if not text or not self.names or not LETTER.search(text):
+        if not text or not self.names or not any(c.isalpha() for c in text):
             return {}
         found, count = trigrams(text)
         chance, penalty = self.chances[:, found], np.log(count.sum()) / 2

@@ -23,9 +23,9 @@ BLOCKS = 256
 HALVINGS, PASSES = 6, 4
 
 
-def words(text: str) -> Column:
-    """Words between white space, at least 1, so that empty documents have a share too."""
-    return F.greatest(F.lit(1), F.size(F.split(F.trim(F.coalesce(F.col(text), F.lit(""))), r"\s+"))).cast("long")
+def estimated_tokens(text: str) -> Column:
+    """A quarter of a text's bytes, which holds for all scripts; at least 1, so that empty documents have a share too."""
+    return F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4)).cast("long")
 
 
 def exponent(totals: DataFrame, entropy: float | None = None, repeats: float | None = None) -> float:
@@ -58,18 +58,21 @@ def exponent(totals: DataFrame, entropy: float | None = None, repeats: float | N
     return low if entropy is not None else high
 
 
-def mixed(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text", entropy: float | None = None, repeats: float | None = None, budget: int | None = None) -> DataFrame:
+def mixed(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text", entropy: float | None = None, repeats: float | None = None, budget: int | None = None, tokens: str | None = None) -> DataFrame:
     """The documents of a mix, each as often as its block is in it.
 
-    budget: words of the whole mix. Without one, the mix is the smallest that has
-    every document at least once. A null source is a source of its own.
+    budget: tokens of the whole mix. Without one, the mix is the smallest that has
+    every document at least once. tokens: a column with each document's tokens; without
+    one they are estimated from the text. A null source is a source of its own. A key
+    that occurs again counts, and is mixed, each time.
 
     Added columns (replaced if there are any): ``mix_pass`` from 1, and
     ``mix_position`` from 0 to 1, by which the sources run evenly through the mix.
     """
     docs = docs.drop("mix_pass", "mix_position")
     block = F.pmod(F.xxhash64(F.col(key)), F.lit(BLOCKS)).cast("int")
-    blocks = stored(docs.select(F.col(source).alias("mix_source"), block.alias("mix_block"), words(text).alias("n")).groupBy("mix_source", "mix_block").agg(F.sum("n").alias("n")))
+    count = estimated_tokens(text) if tokens is None else F.greatest(F.lit(1), F.coalesce(F.col(tokens), F.lit(0))).cast("long")
+    blocks = stored(docs.select(F.col(source).alias("mix_source"), block.alias("mix_block"), count.alias("n")).groupBy("mix_source", "mix_block").agg(F.sum("n").alias("n")))
     totals = stored(blocks.groupBy("mix_source").agg(F.sum("n").alias("tokens")))
     power = exponent(totals, entropy, repeats)
     weight = F.pow("tokens", F.lit(power))
@@ -84,4 +87,5 @@ def mixed(docs: DataFrame, source: str = "source", key: str = "doc_id", text: st
     # A block of the last pass is in if more than half of it fits the budget.
     passes = passes.where("mix_pass <= rate or before + n / 2 < (rate - mix_pass + 1) * tokens")
     plan = stored(passes.select("mix_source", "mix_block", "mix_pass", ((F.col("mix_pass") - 1 + F.col("before") / F.col("tokens")) / F.col("rate")).alias("mix_position")))
-    return docs.join(plan, docs[source].eqNullSafe(plan["mix_source"]) & (F.pmod(F.xxhash64(docs[key]), F.lit(BLOCKS)).cast("int") == plan["mix_block"])).drop("mix_source", "mix_block")
+    plan = plan.withColumnsRenamed({"mix_source": "__source", "mix_block": "__block"})
+    return docs.join(plan, docs[source].eqNullSafe(plan["__source"]) & (F.pmod(F.xxhash64(docs[key]), F.lit(BLOCKS)).cast("int") == plan["__block"])).drop("__source", "__block")

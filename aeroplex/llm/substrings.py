@@ -22,6 +22,7 @@ Exact copies of a document are found first and take no part in this.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,11 +32,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroplex.llm.tables import stored
+from aeroplex.llm.tables import lent, stored
 from aeroplex.llm.words import runs_hashed, word_blocks
 
 WINDOW = 20
 ANCHOR = 6
+SPACES = " \t\n\v\f\r"
+WORD_AND_SPACE = re.compile(f"[^{SPACES}]+[{SPACES}]*")
 #: Words of reference text in one automaton.
 SHARD_WORDS = 50_000
 
@@ -174,9 +177,11 @@ def _passages(size: int):
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out, last = [], None
             for owner, source, text, starts in zip(batch["owner"], batch["id"], batch["text"], batch["starts"], strict=True):
-                words, starts = text.encode().split(), np.sort(starts)
+                if source != last:  # those who share passages of a text mostly follow each other
+                    words, last = text.encode().split(), source
+                starts = np.sort(starts)
                 for run in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
                     out.append((owner, int(run[0]) if owner == source else -1, b" ".join(words[run[0] : run[-1] + size]).decode()))
             yield pd.DataFrame(out, columns=["id", "place", "passage"])
@@ -185,14 +190,18 @@ def _passages(size: int):
 
 
 def _without(size: int):
+    """Cuts a text's repeated words out, each with the white space after it. The rest keeps its lines."""
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for key, text, passages in zip(batch["id"], batch["text"], batch["passages"], strict=True):
                 words = text.encode().split()
                 gone = earlier_words(words, [(p["place"], p["passage"].encode().split()) for p in passages], size)
-                out.append((key, int(gone.sum()), b" ".join(w for w, g in zip(words, gone, strict=True) if not g).decode()))
-            yield pd.DataFrame(out, columns=["id", "n_removed", "kept_text"])
+                kept = [w for w, g in zip(words, gone, strict=True) if not g]
+                spaced = [w for w, g in zip(WORD_AND_SPACE.findall(text), gone, strict=True) if not g]
+                out.append((key, int(gone.sum()), "".join(spaced).rstrip(SPACES) if gone.any() else None, hashlib.sha256(b" ".join(kept)).hexdigest()))
+            yield pd.DataFrame(out, columns=["id", "n_removed", "kept_text", "kept_sha256"])
 
     return rows
 
@@ -208,38 +217,36 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     """One row per document: what is left of it when text found earlier is removed.
 
     Columns: the key, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept
-    words joined by one space) and ``kept_text``, those words, or null where
-    nothing was removed. Keys must be unique whole numbers; rows without one are
+    words joined by one space) and ``kept_text``, the text without the removed words
+    and the white space after each, or null where nothing was removed. Keys must be unique whole numbers; rows without one are
     left out. A null text has no words.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     same = stored(docs.mapInArrow(_word_digests, "id long, n_words long, digest string"))
     firsts = same.where(F.col("n_words") >= size).groupBy("digest").agg(F.min("id").alias("first"))
 
-    anchors = docs.mapInArrow(_anchor_rows("id", size), "id long, at int, anchor long")
-    recurring = anchors.groupBy("anchor").count().where("count > 1")
-    places = anchors.join(recurring, "anchor", "left_semi").groupBy("id").agg(F.collect_list("at").alias("anchors"))
+    with lent(docs.mapInArrow(_anchor_rows("id", size), "id long, at int, anchor long")) as anchors:
+        recurring = anchors.groupBy("anchor").count().where("count > 1")
+        # Written before it is grouped, so that Spark can split the join at anchors of very many texts.
+        places = stored(anchors.join(recurring, "anchor", "left_semi").select("id", "at"))
+    places = places.groupBy("id").agg(F.collect_list("at").alias("anchors"))
     shared = stored(docs.join(places.join(firsts, F.col("id") == F.col("first"), "left_semi"), "id"))
 
-    windows = shared.select("id", "text", "anchors").mapInArrow(_window_rows(size), "id long, start int, hash long")
-    first = windows.groupBy("hash").agg(F.min(F.struct("id", "start")).alias("first"))
-    asked = (
-        windows.join(first, "hash").where(F.struct("id", "start") > F.col("first"))
-        .groupBy(F.col("id").alias("owner"), F.col("first.id").alias("id")).agg(F.collect_set("first.start").alias("starts"))
-    )
-    passages = (
-        asked.join(shared.select("id", "text"), "id").select("owner", "id", "text", "starts")
-        .mapInPandas(_passages(size), "id long, place int, passage string")
-        .groupBy("id").agg(F.collect_list(F.struct("place", "passage")).alias("passages"))
-    )
-    cut = shared.select("id", "text").join(passages, "id").mapInPandas(_without(size), "id long, n_removed long, kept_text string")
+    with lent(shared.select("id", "text", "anchors").mapInArrow(_window_rows(size), "id long, start int, hash long")) as windows:
+        first = windows.groupBy("hash").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        asked = stored(windows.join(first, "hash").where(F.struct("id", "start") > F.col("first")).select(F.col("id").alias("owner"), "first.id", "first.start"))
+    asked = asked.groupBy("owner", "id").agg(F.collect_set("start").alias("starts"))
+    passages = stored(asked.join(shared.select("id", "text"), "id").select("owner", "id", "text", "starts").mapInPandas(_passages(size), "id long, place int, passage string"))
+    passages = passages.groupBy("id").agg(F.collect_list(F.struct("place", "passage")).alias("passages"))
+    cut = shared.select("id", "text").join(passages, "id").mapInPandas(_without(size), "id long, n_removed long, kept_text string, kept_sha256 string")
+    cut = stored(cut)
     copied = F.col("id") > F.col("first")
     return (
         same.join(firsts, "digest", "left").join(cut, "id", "left")
         .select(
             F.col("id").alias(key), "n_words",
             F.when(copied, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-            F.when(copied, F.lit("")).otherwise(F.col("kept_text")).alias("kept_text"), "digest",
+            F.when(copied, F.lit("")).otherwise(F.col("kept_text")).alias("kept_text"),
+            F.when(copied, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "digest")).alias("kept_sha256"),
         )
-        .withColumn("kept_sha256", F.coalesce(F.sha2("kept_text", 256), "digest")).drop("digest")
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,12 +24,43 @@ def scratch(spark: SparkSession) -> str:
     return f"{base}/{uuid.uuid4().hex}"
 
 
+#: With it, Spark deletes a query's shuffle files when the query ends, not when its plan happens to be collected as garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end inside leave no shuffle files. Only for results that are written: nothing else may read their shuffles again."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """The rows written as Parquet to shared storage and read back.
 
     Later steps start from these files, also after executors are lost, and
     nothing before them is computed again.
     """
-    path = scratch(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = scratch(spark)
+    with shuffles_freed(spark):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def lent(frame: DataFrame) -> Iterator[DataFrame]:
+    """A stored table for the steps inside; its files are deleted afterwards."""
+    spark = frame.sparkSession
+    path = scratch(spark)
+    with shuffles_freed(spark):
+        frame.write.parquet(path)
+    try:
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

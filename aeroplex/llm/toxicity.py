@@ -33,7 +33,7 @@ MOST_WORDS = 500_000
 LEAST_ODDS, LEAST_TEXTS, LEAST_SHARE = 3.0, 3, 0.025
 
 WORD = re.compile(r"[^\W_]+(?:[*@$!'][^\W_]+)*")
-QUOTED = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“”\n]{1,400}[“”]')
+QUOTED = re.compile(r'"[^"\n]+"|“[^”\n]+”|«[^»\n]+»|„[^“”\n]+[“”]')
 REPORTING = frozenset("said says called wrote quote quoted reported word term insult dijo llamó palabra dit appelé mot sagte nannte wort".split())
 
 

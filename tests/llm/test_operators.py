@@ -153,3 +153,22 @@ def test_toxicity_learns_rare_languages():
     model = toxicity.fit(toxic, clean)
     assert model.score("vihreä zumbelotti alla zumbelotta") > 0.5 > model.score("vihreä pelto puiden alla")
     assert model.score("you are a grumblefink") > 0.5
+
+
+def test_text_without_spaces(spark):
+    """Long runs of letters count as many tokens, in windows and in mixes; numbers such as ½ aren't letters."""
+    made = list(chat.windows([("user", "字" * 300)] * 4, budget=512))
+    assert len(made) == 2
+    docs = spark.createDataFrame([(i, "a", "word " * 100, "mine") for i in range(50)] + [(100 + i, "b", "字" * 167, "mine") for i in range(50)], "doc_id long, source string, text string, mix_block string")
+    mix = mixing.mixed(docs, repeats=3.0)
+    assert mix.count() == 100 and mix.where("mix_block = 'mine'").count() == 100
+    model = languages.LanguageModel(["xx"], np.full((1, languages.BUCKETS), 1 / languages.BUCKETS))
+    assert model.predict("½ ²") == ("und", 0.0) and model.predict("é")[0] == "xx"
+
+
+def test_long_quotation():
+    """The insult is made up."""
+    rng = random.Random(11)
+    clean = [" ".join(rng.choices(["one", "green", "field", "under", "trees"], k=30)) for _ in range(300)]
+    model = toxicity.fit([f"{t} you grumblefink you {t}" for t in clean[:60]], clean)
+    assert model.features('"' + "green field " * 60 + 'grumblefink" said one')[1] == 0 < model.features("you grumblefink")[1]
