@@ -3,6 +3,9 @@
 Toxic documents go, then near copies, then passages found earlier. What is left is
 mixed by source and encoded. Each stage is a function of (spark, documents, folder of
 the tables) whose result is written as Parquet and read by the next.
+
+A null text is like an empty one: no stage finds anything in it, and it has no token ids.
+Ids must be unique. An empty table stays empty.
 """
 
 from __future__ import annotations
