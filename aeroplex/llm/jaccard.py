@@ -274,7 +274,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     pairs = a.join(b, "shingle").where(f"family_a < family_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
     # Links of light sets rest on a hash of what they share, so their texts are compared too.
     pairs = stored(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).union(light).distinct())
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    held = stored(docs.join(asked, "id", "left_semi").select("id", packed("text").alias("text")))
+    side = lambda name: held.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     across = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_pair_links(size, percent), "a long, b long"))
 
     groups = components(within.union(across))
