@@ -3,8 +3,8 @@
 ``data_dir`` holds the tables as ``<name>.parquet``: ``ontime_flights``,
 ``airport_master``, ``landing_lines`` and ``route_requests``. Every job
 returns a DataFrame. Jobs with an export also write it, below ``output_dir`` or,
-without one, below a new ``exports-...`` folder in ``spark.checkpoint.dir``; they
-never replace what exists. Parameters are keyword arguments with the defaults
+without one, below a new ``exports-...`` folder in ``spark.checkpoint.dir``; a new
+export takes the place of an earlier one, which is kept under another name. Parameters are keyword arguments with the defaults
 documented on each job.
 """
 
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroplex.functions.geo import DEFAULT_VIEWPORT, Viewport
+from aeroplex.operators.communities import communities
+from aeroplex.operators.components import core_numbers
+from aeroplex.operators.components import round_trip_groups as groups_of_round_trips
 from aeroplex.operators.filters import RouteFilter
 from aeroplex.operators.graph import FlightGraph, airports_by_code, endpoint_counts, route_counts, vertex_ids
 from aeroplex.operators.pagerank import delta_pagerank, normalized
@@ -21,13 +24,14 @@ from aeroplex.operators.paths import hop_distances
 from aeroplex.operators.ranking import rank_by_value, rank_within_groups
 from aeroplex.operators import sketches
 from aeroplex.operators.triangles import triangle_counts
-from aeroplex.plans import carriers, hubs, learning, punctuality, rankings, repair, reports, routemaps
+from aeroplex.plans import carriers, csv_commands, hubs, learning, punctuality, rankings, repair, reports, routemaps, timetable
 from aeroplex.plans import requests as requests_plan
 from aeroplex.session import Scratch
 from aeroplex.sources import csv_lines
 from aeroplex.sources.deliveries import DeliveryStore
 from aeroplex.streaming import flights as stream_flights
 from aeroplex.streaming import ingest as stream_ingest
+from aeroplex.sources.sinks import save_table
 from aeroplex.sources.tables import read_airport_master, read_flights, read_landing_lines, read_route_requests
 
 
@@ -51,9 +55,8 @@ def build_flight_graph(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Vertex table (``id`` plus its airport record); writes vertices and edges."""
     graph = _graph(spark, data_dir)
     folder = _folder(spark, output_dir)
-    graph.vertices.write.parquet(f"{folder}/vertices")
-    graph.edges.write.parquet(f"{folder}/edges")
-    return spark.read.parquet(f"{folder}/vertices")
+    save_table(graph.edges, f"{folder}/edges")
+    return save_table(graph.vertices, f"{folder}/vertices")
 
 
 def airport_master_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +223,9 @@ def filtered_triplets_export(spark: SparkSession, data_dir: str, output_dir: str
     data is read. Writes ``graph.json``.
     """
     flt = _filter(params)
-    triplets = routemaps.filtered_triplets(_graph(spark, data_dir), flt)
-    routemaps.export_triplets(triplets, f"{_folder(spark, output_dir)}/graph.json", Scratch(spark, "triplets"))
+    scratch = Scratch(spark, "triplets")
+    triplets = scratch.save(routemaps.filtered_triplets(_graph(spark, data_dir), flt), "triplets")
+    routemaps.export_triplets(triplets, f"{_folder(spark, output_dir)}/graph.json", scratch)
     return triplets
 
 
@@ -283,6 +287,33 @@ def shortest_path_hops(spark: SparkSession, data_dir: str, source: str | None =
     return hop_distances(graph.routes, source, scratch)
 
 
+def round_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of airports that can all reach each other and return by air."""
+    scratch = Scratch(spark, "round-trips")
+    return groups_of_round_trips(_graph(spark, data_dir).with_stored_routes(scratch).routes, scratch)
+
+
+def network_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each airport sits in the network: its core number."""
+    scratch = Scratch(spark, "network-core")
+    return core_numbers(_graph(spark, data_dir).with_stored_routes(scratch).routes, scratch)
+
+
+def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports grouped into communities that fly mostly among themselves."""
+    return communities(_graph(spark, data_dir).routes, Scratch(spark, "communities"))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned connections at each airport, and how many delays and cancellations broke."""
+    return timetable.missed_connections(read_flights(spark, data_dir))
+
+
+def earliest_arrival(spark: SparkSession, data_dir: str, start: str | None = None, hour: int = 0) -> DataFrame:
+    """How early each airport can be reached from ``start`` on each day, leaving from ``hour`` on."""
+    return timetable.earliest_arrivals(read_flights(spark, data_dir), Scratch(spark, "arrivals"), start, hour)
+
+
 # --- ingest of delivered CSV files -------------------------------------------------
 
 def flight_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -291,11 +322,11 @@ def flight_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     The accepted rows are written as the ``flights``
     table and the rejected lines, with their reason, as ``flights_quarantine``.
     """
-    lines = read_landing_lines(spark, data_dir)
+    lines, scratch = read_landing_lines(spark, data_dir), Scratch(spark, "flight-lines")
     folder = _folder(spark, output_dir)
-    csv_lines.flight_csv_ingest(lines).write.parquet(f"{folder}/flights")
-    csv_lines.flight_line_quarantine(lines).write.parquet(f"{folder}/flights_quarantine")
-    return spark.read.parquet(f"{folder}/flights")
+    rows, rejected = csv_lines.split_flight_lines(lines, scratch)
+    save_table(rejected, f"{folder}/flights_quarantine")
+    return save_table(rows, f"{folder}/flights")
 
 
 def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,11 +340,11 @@ def airport_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     The accepted rows are written as the ``airports``
     table and the rejected lines as ``airports_quarantine``.
     """
-    lines = read_landing_lines(spark, data_dir)
+    lines, scratch = read_landing_lines(spark, data_dir), Scratch(spark, "airport-lines")
     folder = _folder(spark, output_dir)
-    csv_lines.airport_csv_ingest(lines).write.parquet(f"{folder}/airports")
-    csv_lines.airport_line_quarantine(lines).write.parquet(f"{folder}/airports_quarantine")
-    return spark.read.parquet(f"{folder}/airports")
+    rows, rejected = csv_lines.split_airport_lines(lines, scratch)
+    save_table(rejected, f"{folder}/airports_quarantine")
+    return save_table(rows, f"{folder}/airports")
 
 
 def _replay_deliveries(spark: SparkSession, data_dir: str, label: str, track_degrees: bool,
@@ -339,6 +370,14 @@ def delivery_degree_merge(spark: SparkSession, data_dir: str, state_dir: str | N
     return _replay_deliveries(spark, data_dir, "delivery-degrees", True, state_dir).degrees()
 
 
+def run_commands_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every analysis command from raw CSV lines: all metrics of each airport, with its record.
+
+    Writes the five rankings, ``graph.json``, the rejected lines and the ``counts`` of airports and flights.
+    """
+    return csv_commands.run_all(read_landing_lines(spark, data_dir), _folder(spark, output_dir), Scratch(spark, "csv-commands"))
+
+
 # --- logged requests ------------------------------------------------------------------
 
 def command_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,9 +400,7 @@ def request_route_maps(spark: SparkSession, data_dir: str, output_dir: str | Non
     requests = read_route_requests(spark, data_dir) if requests is None else requests
     segments = requests_plan.request_route_maps(_graph(spark, data_dir), requests)
     target = f"{_folder(spark, output_dir)}/route_maps"
-    (segments.repartitionByRange("request_id", "src", "dst").sortWithinPartitions("request_id")
-     .write.parquet(target))
-    return spark.read.parquet(target)
+    return save_table(segments.repartitionByRange("request_id", "src", "dst").sortWithinPartitions("request_id"), target)
 
 
 # --- streams over the tables -----------------------------------------------------------
@@ -477,6 +514,5 @@ def hub_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_table_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repaired flights, written as ``flights``; those without an endpoint go to ``flights_quarantine``."""
     flights, folder = read_flights(spark, data_dir), _folder(spark, output_dir)
-    repair.repaired_flights(flights, read_airport_master(spark, data_dir)).write.parquet(f"{folder}/flights")
-    repair.unusable_flights(flights).write.parquet(f"{folder}/flights_quarantine")
-    return spark.read.parquet(f"{folder}/flights")
+    save_table(repair.unusable_flights(flights), f"{folder}/flights_quarantine")
+    return save_table(repair.repaired_flights(flights, read_airport_master(spark, data_dir)), f"{folder}/flights")
