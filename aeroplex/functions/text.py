@@ -36,6 +36,19 @@ def saturated_long(c: str | Column) -> Column:
     return F.coalesce(c.try_cast("bigint"), big)
 
 
+def integer_text_exceeds(c: str | Column, bound: int) -> Column:
+    """Whether integer text is greater than a bound; exact for numbers of any length."""
+    c = col_of(c)
+    negative = c.startswith("-")
+    if -(2 ** 63) <= bound < 2 ** 63:
+        # What no bigint can hold lies beyond the bound on its own side.
+        return F.coalesce(c.try_cast("bigint") > F.lit(bound).cast("bigint"), ~negative)
+    digits, limit = F.regexp_replace(c, "^-?0*", ""), str(abs(bound))
+    longer = (F.length(digits) > len(limit)) | ((F.length(digits) == len(limit)) & (digits > limit))
+    shorter = (F.length(digits) < len(limit)) | ((F.length(digits) == len(limit)) & (digits < limit))
+    return ~negative & longer if bound > 0 else ~negative | shorter
+
+
 def python_is_integer_text(value: str | None) -> bool:
     """Driver-side twin of :func:`is_integer_text` for job parameters."""
     return value is not None and _INTEGER_RE.fullmatch(value) is not None

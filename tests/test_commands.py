@@ -8,7 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from aeroplex import jobs
+from aeroplex.functions.text import integer_text_exceeds
 from aeroplex.plans import commands
+from aeroplex.plans.requests import PARAMS
 from aeroplex.sources.sinks import read_json_array_text
 
 
@@ -67,3 +69,26 @@ def test_queued_requests_run_once(spark, data_root, tmp_out):
     ran = commands.run_queue(spark, folder, short, os.path.join(tmp_out, "out"))
     assert ran.count() == spark.read.parquet(short).count() and ran.where("not done").count() == 0
     assert commands.run_queue(spark, folder, short, os.path.join(tmp_out, "out")).count() == 0
+    # graph.json holds the newest route-map request's flights.
+    newest = waiting.where("command = 'triplets'").orderBy(F.desc("request_id")).first()
+    kept = jobs.filtered_triplets_export(spark, folder, **{c: newest[c] for c in PARAMS}).count()
+    run = next(p for p in os.listdir(os.path.join(tmp_out, "out")) if os.path.exists(os.path.join(tmp_out, "out", p, "graph.json")))
+    assert len(json.loads(read_json_array_text(os.path.join(tmp_out, "out", run, "graph.json")))) == kept
+
+
+def test_streamed_requests_run(spark, data_root, tmp_out, monkeypatch):
+    ran = []
+    monkeypatch.setattr(commands, "run_requests", lambda s, folder, out, waiting: ran.append(waiting.count()) or waiting.selectExpr("*", "true as done"))
+    folder = os.path.join(data_root, "sf0.001")
+    for _ in range(2):
+        statuses = commands.dispatch_stream_and_run(spark, folder, tmp_out)
+    assert ran == [statuses.where("status = 'ok'").count(), 0]
+
+
+def test_distances_of_any_length(spark):
+    big = 10**25
+    values = [0, 5, -3, 2**63 - 1, 2**63, -(2**63), -(2**63) - 1, big, big + 1, -big, -big - 1]
+    frame = spark.createDataFrame([(str(v),) for v in values] + [("000" + str(big),)], "d string")
+    for bound in values:
+        found = frame.where(integer_text_exceeds("d", bound)).collect()
+        assert sorted(int(r.d) for r in found) == sorted(v for v in [*values, big] if v > bound)
