@@ -20,7 +20,7 @@ from aeroplex.operators.components import round_trip_groups as groups_of_round_t
 from aeroplex.operators.filters import RouteFilter
 from aeroplex.operators.graph import FlightGraph, airports_by_code, endpoint_counts, route_counts, vertex_ids
 from aeroplex.operators.pagerank import delta_pagerank, normalized
-from aeroplex.operators.paths import hop_distances
+from aeroplex.operators.paths import betweenness, hop_distances
 from aeroplex.operators.ranking import rank_by_value, rank_within_groups
 from aeroplex.operators import sketches
 from aeroplex.operators.triangles import triangle_counts
@@ -304,6 +304,17 @@ def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities(_graph(spark, data_dir).routes, Scratch(spark, "communities"))
 
 
+def airport_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each airport serves as a stopover on the shortest ways between others."""
+    scratch = Scratch(spark, "betweenness")
+    return betweenness(_graph(spark, data_dir).with_stored_routes(scratch).routes, scratch)
+
+
+def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's flights in sequence, with the delay handed on."""
+    return timetable.aircraft_rotations(read_flights(spark, data_dir))
+
+
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned connections at each airport, and how many delays and cancellations broke."""
     return timetable.missed_connections(read_flights(spark, data_dir))

@@ -1,8 +1,8 @@
-"""What the planned times of flights allow: connections and earliest arrivals."""
+"""What follows from the planned times of flights: connections, earliest arrivals and aircraft rotations."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroplex.functions.dates import flight_date
@@ -26,17 +26,25 @@ def _delay(column: str) -> Column:
     return F.when(is_integer_text(column), F.greatest(F.lit(-limit), F.least(F.lit(limit), saturated_long(column)))).otherwise(F.lit(0).cast("long"))
 
 
-def planned_flights(flights: DataFrame) -> DataFrame:
+def planned_flights(flights: DataFrame, round_trips: bool = False) -> DataFrame:
     """Flights between two airports with a real date and planned times, repeats kept.
 
+    round_trips: flights back to where they started are kept too.
+
     Adds ``flight_date`` and, in minutes after its midnight, ``leaves`` and ``arrives``;
     a flight that arrives at an earlier time than it leaves does so on the next day.
     """
-    timed = flights.where("Origin <> Dest").withColumns({"flight_date": flight_date(), "leaves": _minutes("CRSDepTime"), "arrives": _minutes("CRSArrTime")})
+    between = flights.where("Origin is not null and Dest is not null" if round_trips else "Origin <> Dest")
+    timed = between.withColumns({"flight_date": flight_date(), "leaves": _minutes("CRSDepTime"), "arrives": _minutes("CRSArrTime")})
     timed = timed.where("flight_date is not null and leaves is not null and arrives is not null")
     return timed.withColumn("arrives", F.col("arrives") + F.when(F.col("arrives") < F.col("leaves"), DAY).otherwise(0))
 
 
+def _midnight() -> Column:
+    """The flight date's midnight in minutes since 1970."""
+    return F.datediff("flight_date", F.lit("1970-01-01").cast("date")).cast("long") * DAY
+
+
 def missed_connections(flights: DataFrame) -> DataFrame:
     """Planned connections of each airport and those that delays, cancellations and diversions broke.
 
@@ -48,7 +56,7 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     as long as the window, so a hub's flights are spread over as many tasks as it has spans.
     """
     timed = planned_flights(flights)
-    midnight = F.datediff("flight_date", F.lit("1970-01-01").cast("date")).cast("long") * DAY
+    midnight = _midnight()
     set_aside = F.coalesce(F.col("Cancelled") == "1", F.lit(False))
     lost = set_aside | F.coalesce(F.col("Diverted") == "1", F.lit(False))
     side = lambda airport, other, planned, delay, void: (
@@ -93,3 +101,35 @@ def earliest_arrivals(flights: DataFrame, scratch: Scratch, start: str | None =
         scratch.discard(known)
         known = step
     return known.select("flight_date", "id", F.col("arrival").cast("bigint").alias("arrival"))
+
+
+def aircraft_rotations(flights: DataFrame) -> DataFrame:
+    """Each aircraft's flights in sequence, and how much delay one hands on to the next.
+
+    Flights that didn't take place or name no aircraft are left out. Repeated ones count
+    once, with their greatest delays. ``leg`` numbers flights that each start where the
+    last one ended, after its planned arrival. ``inherited`` is the part of a departure's
+    delay that the aircraft's late arrival explains, and ``chain`` how many legs in a row
+    inherited some. An aircraft's own flights are few, so each is one window's work.
+    """
+    flown = F.coalesce(F.col("Cancelled") != "1", F.lit(True)) & F.coalesce(F.col("Diverted") != "1", F.lit(True))
+    named = flights.where(flown & ~F.col("TailNum").rlike(r"^(0*|NA)\z"))
+    late = lambda column: F.when(F.col(column).rlike(r"^-?[0-9]{1,9}\z"), F.col(column).try_cast("long")).otherwise(0)
+    legs = planned_flights(named, round_trips=True).select(
+        F.col("TailNum").alias("tail"), (_midnight() + F.col("leaves")).alias("departs"), (_midnight() + F.col("arrives")).alias("arrives"),
+        F.col("Origin").alias("origin"), F.col("Dest").alias("dest"), late("ArrDelay").alias("late_in"), late("DepDelay").alias("late_out"))
+    legs = legs.groupBy("tail", "departs", "arrives", "origin", "dest").agg(F.max("late_in").alias("late_in"), F.max("late_out").alias("late_out"))
+
+    own = Window.partitionBy("tail").orderBy("departs", "arrives", "origin", "dest")
+    so_far = own.rowsBetween(Window.unboundedPreceding, 0)
+    before = F.lag(F.struct("dest", "arrives", "late_in")).over(own)
+    legs = legs.withColumn("before", before)
+    follows = F.coalesce((F.col("before.dest") == F.col("origin")) & (F.col("before.arrives") <= F.col("departs")), F.lit(False))
+    handed_on = F.least("late_out", F.col("before.arrives") + F.col("before.late_in") - F.col("departs"))
+    legs = legs.withColumns({"follows": follows, "inherited": F.when(follows, F.greatest(F.lit(0), handed_on)).otherwise(0).cast("long")})
+    legs = legs.withColumn("at", F.row_number().over(own))
+    last = lambda start: F.max(F.when(start, F.col("at"))).over(so_far)
+    at_time = lambda minutes: F.timestamp_seconds(F.col(minutes) * 60).alias(minutes)
+    return legs.select(
+        "tail", at_time("departs"), at_time("arrives"), "origin", "dest", (F.col("at") - last(~F.col("follows")) + 1).cast("bigint").alias("leg"),
+        "inherited", (F.col("at") - last(F.col("inherited") == 0)).cast("bigint").alias("chain"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from aeroplex import jobs
 from aeroplex.operators.communities import communities
 from aeroplex.operators.components import core_numbers, round_trip_groups
-from aeroplex.plans.timetable import earliest_arrivals
+from aeroplex.operators.paths import betweenness
+from aeroplex.plans.timetable import aircraft_rotations, earliest_arrivals
 from aeroplex.session import Scratch
 from aeroplex.sources.sinks import read_json_array_text, replacing
 
@@ -64,9 +65,46 @@ def test_core_numbers(spark, seed):
     assert {r.id: r.core for r in found} == core and len(found) == len(core)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_betweenness(spark, seed):
+    """Every shortest path of every pair is listed and counted."""
+    rows = _routes(seed, 9, 30)
+    ways = defaultdict(set)
+    for a, b in rows:
+        ways[a] |= {b} - {a}
+    share = {a: 0.0 for row in rows for a in row}
+    for start in share:
+        level, seen = [[start]], {start}
+        while level:
+            level = [[*path, b] for path in level for b in ways[path[-1]] - seen]
+            seen |= {path[-1] for path in level}
+            count = Counter(path[-1] for path in level)
+            for path in level:
+                for stop in path[1:-1]:
+                    share[stop] += 1 / count[path[-1]]
+    found = {r.id: r.betweenness for r in betweenness(spark.createDataFrame(rows, "src string, dst string"), Scratch(spark, "test")).collect()}
+    assert found == pytest.approx(share)
+
+
+def test_rotations(spark):
+    """Made-up flights of two aircraft, in the order they are flown."""
+    columns = "TailNum string, DayofMonth int, Origin string, Dest string, CRSDepTime string, CRSArrTime string, DepDelay string, ArrDelay string, Cancelled string"
+    rows = [
+        ("N1", 1, "A", "B", "800", "900", "0", "45", "0"), ("N1", 1, "B", "C", "930", "1000", "20", "40", "0"), ("N1", 1, "C", "C", "1030", "1100", "50", "NA", "0"),
+        ("N1", 1, "C", "A", "1100", "1200", "5", "0", "0"), ("N1", 1, "B", "A", "1300", "1400", "9", "0", "0"), ("N1", 1, "A", "B", "2330", "30", "0", "0", "0"),
+        ("N1", 2, "B", "A", "30", "100", "3", "0", "0"), ("N2", 1, "B", "C", "930", "1000", "20", "40", None),
+    ]
+    left_out = [(t, *rows[0][1:]) for t in (None, "", "NA", "000")] + [("N1", 1, "B", "C", "920", "925", "0", "0", "1")]
+    repeated = [(*rows[0][:6], "0", "12", "0")]
+    frame = spark.createDataFrame([*rows[::-1], *left_out, *repeated], columns).withColumns({"Year": F.lit(2008), "Month": F.lit(1), "Diverted": F.lit("0")})
+    found = aircraft_rotations(frame).orderBy("tail", "departs").collect()
+    assert [(r.leg, r.inherited, r.chain) for r in found] == [(1, 0, 0), (2, 15, 1), (3, 10, 2), (4, 0, 0), (1, 0, 0), (2, 0, 0), (3, 0, 0), (1, 0, 0)]
+    assert found[5].arrives == found[6].departs
+
+
 def test_no_routes(spark):
     none = spark.createDataFrame([], "src string, dst string, flights long")
-    for job in (round_trip_groups, core_numbers, communities):
+    for job in (round_trip_groups, core_numbers, communities, betweenness):
         assert job(none, Scratch(spark, "test")).collect() == []
 
 
