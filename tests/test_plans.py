@@ -7,6 +7,8 @@ import os
 import pytest
 
 from aeroplex import jobs
+from aeroplex.operators.filters import RouteFilter
+from aeroplex.plans.routemaps import filtered_triplets
 
 
 def _plan(df) -> str:
@@ -31,11 +33,12 @@ def test_date_filters_reach_the_scan(spark, folder):
     before = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        plan = _plan(jobs.filtered_triplets_export(spark, folder, year="2008", month="3"))
+        plan = _plan(filtered_triplets(jobs._graph(spark, folder), RouteFilter(year="2008", month="3")))
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", before)
     assert "EqualTo(Year,2008)" in plan
     assert "EqualTo(Month,3)" in plan
+    assert "EvalPython" not in plan and "CartesianProduct" not in plan
 
 
 def test_degree_scan_reads_two_columns(spark, folder):
