@@ -17,6 +17,7 @@ from aeroplex.functions.geo import DEFAULT_VIEWPORT, Viewport
 from aeroplex.operators.communities import communities
 from aeroplex.operators.components import core_numbers
 from aeroplex.operators.components import round_trip_groups as groups_of_round_trips
+from aeroplex.operators.cuts import critical_routes as routes_that_split
 from aeroplex.operators.filters import RouteFilter
 from aeroplex.operators.graph import FlightGraph, airports_by_code, endpoint_counts, route_counts, vertex_ids
 from aeroplex.operators.pagerank import delta_pagerank, normalized
@@ -299,6 +300,12 @@ def network_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return core_numbers(_graph(spark, data_dir).with_stored_routes(scratch).routes, scratch)
 
 
+def critical_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes and airports whose loss splits the network, and how many airports it cuts off."""
+    scratch = Scratch(spark, "critical-routes")
+    return routes_that_split(_graph(spark, data_dir).with_stored_routes(scratch).routes, scratch)
+
+
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports grouped into communities that fly mostly among themselves."""
     return communities(_graph(spark, data_dir).routes, Scratch(spark, "communities"))

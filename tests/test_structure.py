@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aeroplex import jobs
 from aeroplex.operators.communities import communities
 from aeroplex.operators.components import core_numbers, round_trip_groups
+from aeroplex.operators.cuts import critical_routes
 from aeroplex.operators.paths import betweenness
 from aeroplex.plans.timetable import aircraft_rotations, earliest_arrivals
 from aeroplex.session import Scratch
@@ -65,6 +66,55 @@ def test_core_numbers(spark, seed):
     assert {r.id: r.core for r in found} == core and len(found) == len(core)
 
 
+def _parts(ids, links):
+    """Sizes of the groups that links join, by search."""
+    near = defaultdict(set)
+    for a, b in links:
+        near[a].add(b)
+        near[b].add(a)
+    left, sizes = set(ids), []
+    while left:
+        todo, n = [left.pop()], 1
+        while todo:
+            new = near[todo.pop()] & left
+            left -= new
+            todo += new
+            n += len(new)
+        sizes.append(n)
+    return sorted(sizes)
+
+
+def _splits(rows):
+    """Every route and airport is taken away in turn. What was one group and is now several is counted."""
+    links = {(min(r), max(r)) for r in rows if r[0] != r[1]}
+    ids = {a for link in links for a in link}
+    group = {a: {b for b in ids if len(_parts(ids, links | {(a, b)})) == len(_parts(ids, links))} for a in ids}
+    found = set()
+    for a, b in links:
+        parts = _parts(group[a], links - {(a, b)})
+        if len(parts) > 1:
+            found.add(("route", a, b, sum(parts[:-1])))
+    for a in ids:
+        parts = _parts(group[a] - {a}, {link for link in links if a not in link})
+        if len(parts) > 1:
+            found.add(("airport", a, "", sum(parts[:-1])))
+    return found
+
+
+@pytest.mark.parametrize("seed, airports, routes", [(1, 14, 16), (2, 24, 26), (3, 20, 30), (4, 30, 24)])
+def test_critical_routes(spark, seed, airports, routes):
+    rows = _routes(seed, airports, routes)
+    found = critical_routes(spark.createDataFrame(rows, "src string, dst string"), Scratch(spark, "test")).collect()
+    assert {tuple(r) for r in found} == _splits(rows) and len(found) == len(set(found))
+
+
+def test_critical_routes_of_a_long_ring_with_a_tail(spark):
+    ring = [(f"r{i:02}", f"r{(i + 1) % 15:02}") for i in range(15)]
+    rows = [*ring, ("r07", "t1"), ("t2", "t1"), ("r07", "t1")]
+    found = critical_routes(spark.createDataFrame(rows, "src string, dst string"), Scratch(spark, "test")).collect()
+    assert {tuple(r) for r in found} == {("route", "r07", "t1", 2), ("route", "t1", "t2", 1), ("airport", "r07", "", 2), ("airport", "t1", "", 1)}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_betweenness(spark, seed):
     """Every shortest path of every pair is listed and counted."""
@@ -104,7 +154,7 @@ def test_rotations(spark):
 
 def test_no_routes(spark):
     none = spark.createDataFrame([], "src string, dst string, flights long")
-    for job in (round_trip_groups, core_numbers, communities, betweenness):
+    for job in (round_trip_groups, core_numbers, communities, betweenness, critical_routes):
         assert job(none, Scratch(spark, "test")).collect() == []
 
 
