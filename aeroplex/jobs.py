@@ -32,6 +32,7 @@ from aeroplex.sources import csv_lines
 from aeroplex.sources.deliveries import DeliveryStore
 from aeroplex.streaming import flights as stream_flights
 from aeroplex.streaming import ingest as stream_ingest
+from aeroplex.streaming import turnarounds as stream_turnarounds
 from aeroplex.sources.sinks import save_table
 from aeroplex.sources.tables import read_airport_master, read_flights, read_landing_lines, read_route_requests
 
@@ -459,6 +460,11 @@ def streaming_pagerank_refresh(spark: SparkSession, data_dir: str, state_dir: st
     return stream_flights.pagerank_refresh(spark, _stream(data_dir, "ontime_flights"), _state(spark, state_dir))
 
 
+def streaming_turnaround_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Planned departures whose aircraft was still on its way there, raised as flights arrive."""
+    return stream_turnarounds.turnaround_alerts(spark, _stream(data_dir, "ontime_flights"), _state(spark, state_dir))
+
+
 def streaming_delivery_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     return stream_ingest.delivery_ingest(spark, _stream(data_dir, "landing_lines"), _state(spark, state_dir))
 

@@ -40,7 +40,7 @@ def planned_flights(flights: DataFrame, round_trips: bool = False) -> DataFrame:
     return timed.withColumn("arrives", F.col("arrives") + F.when(F.col("arrives") < F.col("leaves"), DAY).otherwise(0))
 
 
-def _midnight() -> Column:
+def midnight() -> Column:
     """The flight date's midnight in minutes since 1970."""
     return F.datediff("flight_date", F.lit("1970-01-01").cast("date")).cast("long") * DAY
 
@@ -56,11 +56,11 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     as long as the window, so a hub's flights are spread over as many tasks as it has spans.
     """
     timed = planned_flights(flights)
-    midnight = _midnight()
+    day = midnight()
     set_aside = F.coalesce(F.col("Cancelled") == "1", F.lit(False))
     lost = set_aside | F.coalesce(F.col("Diverted") == "1", F.lit(False))
     side = lambda airport, other, planned, delay, void: (
-        timed.select(F.col(airport).alias("id"), F.col(other).alias("other"), (midnight + F.col(planned)).alias("planned"), F.when(~void, midnight + F.col(planned) + _delay(delay)).alias("real"))
+        timed.select(F.col(airport).alias("id"), F.col(other).alias("other"), (day + F.col(planned)).alias("planned"), F.when(~void, day + F.col(planned) + _delay(delay)).alias("real"))
         .groupBy("id", "other", "planned", "real").agg(F.count("*").alias("n")))
     width = MOST_CHANGE - LEAST_CHANGE + 1
     span = lambda minute: F.floor(minute / width)
@@ -116,7 +116,7 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
     named = flights.where(flown & ~F.col("TailNum").rlike(r"^(0*|NA)\z"))
     late = lambda column: F.when(F.col(column).rlike(r"^-?[0-9]{1,9}\z"), F.col(column).try_cast("long")).otherwise(0)
     legs = planned_flights(named, round_trips=True).select(
-        F.col("TailNum").alias("tail"), (_midnight() + F.col("leaves")).alias("departs"), (_midnight() + F.col("arrives")).alias("arrives"),
+        F.col("TailNum").alias("tail"), (midnight() + F.col("leaves")).alias("departs"), (midnight() + F.col("arrives")).alias("arrives"),
         F.col("Origin").alias("origin"), F.col("Dest").alias("dest"), late("ArrDelay").alias("late_in"), late("DepDelay").alias("late_out"))
     legs = legs.groupBy("tail", "departs", "arrives", "origin", "dest").agg(F.max("late_in").alias("late_in"), F.max("late_out").alias("late_out"))
 
