@@ -323,6 +323,11 @@ def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.aircraft_rotations(read_flights(spark, data_dir))
 
 
+def cancelled_flight_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cancelled flight, how soon its travellers can arrive on later flights."""
+    return timetable.rebookings(read_flights(spark, data_dir), Scratch(spark, "rebooking"))
+
+
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned connections at each airport, and how many delays and cancellations broke."""
     return timetable.missed_connections(read_flights(spark, data_dir))

@@ -103,6 +103,52 @@ def earliest_arrivals(flights: DataFrame, scratch: Scratch, start: str | None =
     return known.select("flight_date", "id", F.col("arrival").cast("bigint").alias("arrival"))
 
 
+def _earliest(asked: DataFrame, legs: DataFrame) -> DataFrame:
+    """For each distinct ``src``, ``dst`` and minute ``at``, the earliest ``arrival`` by one flight from then on; none, no row.
+
+    Flights and questions are put in order together. A route has at most one of each for a
+    minute, however many flights it has, so none outgrows its task.
+    """
+    best = legs.groupBy("src", "dst", F.col("leaves").alias("at")).agg(F.min("arrives").alias("arrives"))
+    both = best.withColumn("asked", F.lit(False)).unionByName(asked.select("src", "dst", "at", F.lit(None).cast("long").alias("arrives"), F.lit(True).alias("asked")).distinct())
+    later = Window.partitionBy("src", "dst").orderBy(F.desc("at"))
+    return both.withColumn("arrival", F.min("arrives").over(later)).where("asked and arrival is not null").select("src", "dst", "at", "arrival")
+
+
+def rebookings(flights: DataFrame, scratch: Scratch) -> DataFrame:
+    """How soon travellers of each cancelled flight can arrive on later flights, direct or with one change.
+
+    Cancelled flights alike in airports and planned times are one row; ``flights`` counts
+    them. A change takes ``LEAST_CHANGE`` minutes at least, and no wait is too long. Of all
+    flights to an airport of change only the earliest arrival matters, so each
+    cancelled flight asks one question for every airport where its travellers could change.
+
+    ``new_arrival`` and ``changes`` are null where no later flights lead there.
+    """
+    day = midnight()
+    timed = planned_flights(flights).select(F.col("Origin").alias("src"), F.col("Dest").alias("dst"), (day + F.col("leaves")).alias("leaves"), (day + F.col("arrives")).alias("arrives"), "Cancelled", "Diverted")
+    lost = scratch.save(timed.where("Cancelled = '1'").groupBy("src", "dst", "leaves", "arrives").agg(F.count("*").alias("flights")), "cancelled")
+    open_ = F.coalesce(F.col("Cancelled") != "1", F.lit(True)) & F.coalesce(F.col("Diverted") != "1", F.lit(True))
+    legs = scratch.save(timed.where(open_).select("src", "dst", "leaves", "arrives").distinct(), "legs")
+    routes = scratch.save(legs.select("src", "dst").distinct(), "routes")
+
+    trips = lost.select("src", "dst", F.col("leaves").alias("at")).distinct()
+    changes = trips.join(routes.select("src", F.col("dst").alias("via")), "src").join(routes.select(F.col("src").alias("via"), "dst"), ["via", "dst"])
+    changes = scratch.save(changes.select("src", "via", "dst", "at"), "changes")
+    first = scratch.save(_earliest(trips.union(changes.select("src", F.col("via").alias("dst"), "at")), legs), "first")
+    ready = changes.join(first.select("src", F.col("dst").alias("via"), "at", (F.col("arrival") + LEAST_CHANGE).alias("ready")), ["src", "via", "at"])
+    ready = scratch.save(ready, "ready")
+    second = _earliest(ready.select(F.col("via").alias("src"), "dst", F.col("ready").alias("at")), legs)
+    second = ready.join(second.select(F.col("src").alias("via"), "dst", F.col("at").alias("ready"), "arrival"), ["via", "dst", "ready"])
+    found = first.join(trips, ["src", "dst", "at"], "left_semi").withColumn("changes", F.lit(0)).unionByName(second.select("src", "dst", "at", "arrival", F.lit(1).alias("changes")))
+    found = found.groupBy("src", "dst", F.col("at").alias("leaves")).agg(F.min(F.struct("arrival", "changes")).alias("best"))
+
+    at_time = lambda minutes, name: F.timestamp_seconds(F.col(minutes) * 60).alias(name)
+    return lost.join(found, ["src", "dst", "leaves"], "left").select(
+        F.col("src").alias("origin"), F.col("dst").alias("dest"), at_time("leaves", "departs"), at_time("arrives", "arrives"), "flights",
+        at_time("best.arrival", "new_arrival"), F.col("best.changes").cast("bigint").alias("changes"))
+
+
 def aircraft_rotations(flights: DataFrame) -> DataFrame:
     """Each aircraft's flights in sequence, and how much delay one hands on to the next.
 
