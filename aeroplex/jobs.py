@@ -545,3 +545,9 @@ def flight_table_repair(spark: SparkSession, data_dir: str, output_dir: str | No
     flights, folder = read_flights(spark, data_dir), _folder(spark, output_dir)
     save_table(repair.unusable_flights(flights), f"{folder}/flights_quarantine")
     return save_table(repair.repaired_flights(flights, read_airport_master(spark, data_dir)), f"{folder}/flights")
+
+
+def airport_table_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One record for every airport listed or flown, missing positions worked out from distances; written as ``airports``."""
+    fixed = repair.repaired_airports(read_flights(spark, data_dir), read_airport_master(spark, data_dir), Scratch(spark, "airport-repair"))
+    return save_table(fixed, f"{_folder(spark, output_dir)}/airports")
