@@ -92,3 +92,10 @@ def test_distances_of_any_length(spark):
     for bound in values:
         found = frame.where(integer_text_exceeds("d", bound)).collect()
         assert sorted(int(r.d) for r in found) == sorted(v for v in [*values, big] if v > bound)
+
+
+def test_route_map_text_is_compressed_and_written_once(spark, data_root, tmp_out):
+    flights = jobs.filtered_triplets_export(spark, os.path.join(data_root, "sf0.001"), output_dir=tmp_out)
+    parts = [p for p in os.listdir(f"{tmp_out}/graph.json") if p.startswith("part-")]
+    assert parts and all(p.endswith(".txt.gz") for p in parts)
+    assert len(json.loads(read_json_array_text(f"{tmp_out}/graph.json"))) == flights.count()
