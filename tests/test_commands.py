@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aeroplex import jobs
 from aeroplex.functions.text import integer_text_exceeds
 from aeroplex.plans import commands
-from aeroplex.plans.requests import PARAMS
+from aeroplex.plans.requests import PARAMS, route_map
 from aeroplex.sources.sinks import read_json_array_text
 
 
@@ -94,6 +94,21 @@ def test_distances_of_any_length(spark):
         assert sorted(int(r.d) for r in found) == sorted(v for v in [*values, big] if v > bound)
 
 
+def test_maps_of_like_requests_are_stored_once(spark, data_root, tmp_out):
+    folder = os.path.join(data_root, "sf0.001")
+    requests = jobs.read_route_requests(spark, folder)
+    again = requests.unionByName(requests.withColumn("request_id", -F.col("request_id")))
+    once = jobs.request_route_maps(spark, folder, f"{tmp_out}/once", requests)
+    twice = jobs.request_route_maps(spark, folder, f"{tmp_out}/twice", again)
+    assert twice.count() == 2 * once.count() > 0
+    stored = [spark.read.parquet(f"{tmp_out}/{name}/route_maps/segments").count() for name in ("once", "twice")]
+    assert stored[0] == stored[1]
+    some = once.select("request_id").distinct().orderBy("request_id").limit(3).collect()
+    for (request_id,) in some:
+        fetched = route_map(spark, f"{tmp_out}/once/route_maps", request_id)
+        assert sorted(fetched.collect()) == sorted(once.where(F.col("request_id") == request_id).collect())
+
+
 def test_route_map_text_is_compressed_and_written_once(spark, data_root, tmp_out):
     flights = jobs.filtered_triplets_export(spark, os.path.join(data_root, "sf0.001"), output_dir=tmp_out)
     parts = [p for p in os.listdir(f"{tmp_out}/graph.json") if p.startswith("part-")]
