@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aeroplex.schemas import FLIGHT_SCHEMA
 from aeroplex.sources.tables import read_flights
-from aeroplex.streaming.turnarounds import turnaround_alerts
+from aeroplex.streaming.turnarounds import missed_turnarounds, turnaround_alerts
 from compare import assert_same_rows, duck, expected_sql
 
 
@@ -37,3 +37,13 @@ def test_alerts_across_restarts_in_any_order(spark, data_root, tmp_out):
 def test_no_flights(spark, tmp_out):
     spark.createDataFrame([], FLIGHT_SCHEMA).write.parquet(f"{tmp_out}/source")
     assert turnaround_alerts(spark, f"{tmp_out}/source", f"{tmp_out}/state").collect() == []
+
+
+def test_flights_meet_by_time_and_long_delays_everywhere(spark):
+    # Made up: one aircraft leaves A every day for 100 days; once it comes an hour late, once 60 days.
+    day, columns = 1440, "tail string, origin string, dest string, leaves long, arrives long, came long"
+    departing = spark.createDataFrame([("N1", "A", "B", k * day, k * day + 90, None) for k in range(100)], columns)
+    arriving = spark.createDataFrame([("N1", "B", "A", 0, 10 * day - 30, 10 * day + 30), ("N1", "B", "A", 0, 30 * day, 90 * day)], columns)
+    missed = missed_turnarounds(departing, arriving)
+    assert {r.departs.timestamp() // 86400: r.late_minutes for r in missed.collect()} == {10: 30} | {k: (90 - k) * day for k in range(30, 90)}
+    assert "span" in missed._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[1].splitlines()[0]
