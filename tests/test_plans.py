@@ -8,7 +8,9 @@ import pytest
 
 from aeroplex import jobs
 from aeroplex.operators.filters import RouteFilter
+from aeroplex.plans.reports import flight_quality_report
 from aeroplex.plans.routemaps import filtered_triplets
+from aeroplex.schemas import AIRPORT_SCHEMA, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 
 def _plan(df) -> str:
@@ -74,3 +76,14 @@ def test_pagerank_step_shuffles_only_senders(spark, folder):
     above = plan.splitlines()[plan.splitlines().index(scan_line) - 1]
     assert "Exchange" not in above, plan
     assert "BroadcastExchange" not in plan
+
+
+def test_repeated_rows_are_found_by_hash(spark):
+    # Made up: two equal flights, and two that differ only in which column is null.
+    row = dict.fromkeys(FLIGHT_COLUMNS)
+    rows = [row | {"Origin": "A", "Dest": "B"}] * 2 + [row | {"Origin": "A"}, row | {"Dest": "A"}]
+    flights = spark.createDataFrame([tuple(r[c] for c in FLIGHT_COLUMNS) for r in rows], FLIGHT_SCHEMA)
+    report = flight_quality_report(flights, spark.createDataFrame([], AIRPORT_SCHEMA))
+    assert report.where("rule = 'repeated_row'").first()["rows"] == 1
+    shuffled = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("LateAircraftDelay" in line for line in shuffled)
