@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aeroplex import jobs
 from aeroplex.functions.text import integer_text_exceeds
 from aeroplex.plans import commands
+from aeroplex.plans import requests as requests_plan
 from aeroplex.plans.requests import PARAMS, route_map
 from aeroplex.sources.sinks import read_json_array_text
 
@@ -114,3 +115,14 @@ def test_route_map_text_is_compressed_and_written_once(spark, data_root, tmp_out
     parts = [p for p in os.listdir(f"{tmp_out}/graph.json") if p.startswith("part-")]
     assert parts and all(p.endswith(".txt.gz") for p in parts)
     assert len(json.loads(read_json_array_text(f"{tmp_out}/graph.json"))) == flights.count()
+
+
+def test_route_maps_take_more_tasks_for_more_flights(spark, data_root, tmp_out, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(requests_plan, "FLIGHTS_AT_ONCE", 10**9)
+    whole = jobs.request_route_maps(spark, folder, f"{tmp_out}/whole")
+    monkeypatch.setattr(requests_plan, "FLIGHTS_AT_ONCE", 500)
+    spread = jobs.request_route_maps(spark, folder, f"{tmp_out}/spread")
+    parts = [len([p for p in os.listdir(f"{tmp_out}/{name}/route_maps/segments") if p.startswith("part-")]) for name in ("whole", "spread")]
+    assert parts[0] == 1 and parts[1] > 4
+    assert sorted(spread.collect()) == sorted(whole.collect())
