@@ -42,7 +42,9 @@ LIST_COST = 4
 #: One document in so many is looked at for widespread shingles, and at most so many shingles are told to all tasks (8 bytes each).
 SAMPLED, WIDESPREAD = 16, 500_000
 #: Sets and shingles of one block of a family, and columns of the matrix that compares two blocks.
-BLOCK, BLOCK_SHINGLES, COLUMNS = 1024, 2_000_000, 4096
+BLOCK, BLOCK_SHINGLES, COLUMNS = 1024, 500_000, 1024
+#: Pairs whose texts are unpacked at once.
+PAIRS_AT_ONCE = 500
 
 
 def shared_needed(s: int, t: int, percent: int) -> int:
@@ -200,13 +202,13 @@ def _family_links(size: int, percent: int):
         ids, sets = family["id"].to_numpy(), _sets(family["text"], size)
         n = np.array([len(s) for s in sets])
         shared = overlaps(sets)
-        linked = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
         out, waiting = [], np.ones(len(ids), bool)
         while waiting.any():
             reached = [int(np.argmax(waiting))]
             waiting[reached[0]] = False
             for i in reached:
-                new = np.flatnonzero(linked[i] & waiting)
+                both = shared[i].astype(np.int64)
+                new = np.flatnonzero((100 * both >= percent * (n[i] + n - both)) & waiting)
                 waiting[new] = False
                 reached += new.tolist()
                 out += [(ids[i], ids[j]) for j in new]
@@ -217,7 +219,7 @@ def _family_links(size: int, percent: int):
 
 def _pair_links(size: int, percent: int):
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole.iloc[at : at + PAIRS_AT_ONCE] for whole in batches for at in range(0, len(whole), PAIRS_AT_ONCE)):
             a, b = (_sets(batch[f"text_{side}"], size) for side in "ab")
             shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b, strict=True)], int)
             yield batch.loc[100 * shared >= percent * (np.array([len(x) for x in (*a, *b)], int).reshape(2, -1).sum(axis=0) - shared), ["a", "b"]]

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed at once; arrays of eight times this size stay in memory.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text hashed at once; several arrays of eight times this size stay in memory.
+BLOCK_BYTES = 1 << 18
+#: Texts of a column that are copied at once.
+COPIED = 512
 U64 = np.uint64
 
 
@@ -86,7 +88,11 @@ def word_blocks(texts: pa.Array, folded: bool = False, block: int = BLOCK_BYTES)
 
     folded: hashes ignore the case of A-Z.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
+    for at in range(0, len(texts), COPIED):
+        yield from _blocks(texts.slice(at, COPIED).fill_null("").cast(pa.large_string()), at, folded, block)
+
+
+def _blocks(texts: pa.Array, first: int, folded: bool, block: int) -> Iterator[Words]:
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -104,5 +110,5 @@ def word_blocks(texts: pa.Array, folded: bool = False, block: int = BLOCK_BYTES)
         stops[inner - 1] = letter[inner - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         hashes = runs_hashed((FOLDED if folded else EXACT)[part], starts, ends, _OF_BYTES)
-        yield Words(row, part, starts, ends, hashes, np.searchsorted(starts, cuts))
+        yield Words(first + row, part, starts, ends, hashes, np.searchsorted(starts, cuts))
         row = last

@@ -1,7 +1,11 @@
 """Similar documents against a comparison of all pairs."""
 
 import random
+import tracemalloc
+import zlib
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from aeroplex.llm import jaccard
@@ -47,3 +51,15 @@ def test_equals_all_pairs(spark, size, percent, monkeypatch):
 
 def test_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_pairs_are_compared_in_little_memory():
+    # Made-up texts of random words.
+    rng = np.random.default_rng(3)
+    texts = [zlib.compress(" ".join(map(str, row)).encode(), 1) for row in rng.integers(0, 50, (9000, 40))]
+    pairs = pd.DataFrame({"a": range(9000), "text_a": texts, "b": range(9000), "text_b": texts})
+    tracemalloc.start()
+    linked = pd.concat(jaccard._pair_links(4, 85)(iter([pairs])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(linked) == 9000 and peak < 10_000_000
