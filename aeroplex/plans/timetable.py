@@ -12,6 +12,8 @@ from aeroplex.session import Scratch
 DAY = 1440
 #: Minutes between two flights for which changing is planned.
 LEAST_CHANGE, MOST_CHANGE = 30, 180
+#: Minutes within which a change of flight is looked for at first, and how many times longer each next window is.
+FIRST_WINDOW, WIDER = 480, 6
 
 
 def _minutes(hhmm: str) -> Column:
@@ -115,13 +117,36 @@ def _earliest(asked: DataFrame, legs: DataFrame) -> DataFrame:
     return both.withColumn("arrival", F.min("arrives").over(later)).where("asked and arrival is not null").select("src", "dst", "at", "arrival")
 
 
+def _by_one_change(trips: DataFrame, legs: DataFrame, window: int) -> DataFrame:
+    """For each trip, the earliest ``arrival`` by two flights that leave from ``at`` on and arrive ``until`` then; none, no row.
+
+    ``until`` is at most ``window`` minutes after ``at``. Trips and flights meet by spans of
+    that length. A trip looks through the flights out of ``src`` if ``outward``, else
+    through those into ``dst``, and only then for the other flight of each.
+    """
+    span = lambda minute: F.floor(F.col(minute) / window)
+    spans = lambda first, last: F.explode(F.sequence(span(first), span(last))).alias("span")
+    first = legs.select("src", F.col("dst").alias("via"), F.col("leaves").alias("first_leaves"), (F.col("arrives") + LEAST_CHANGE).alias("ready"), span("leaves").alias("span"))
+    second = legs.select(F.col("src").alias("via"), "dst", F.col("leaves").alias("second_leaves"), F.col("arrives").alias("arrival"), span("leaves").alias("span"))
+    near = trips.where("until > at").select("src", "dst", "at", "until", "outward", spans("at", "until"))
+
+    out = near.where("outward").join(first, ["src", "span"]).where("first_leaves >= at and ready <= until and via <> dst")
+    out = out.groupBy("src", "dst", "at", "until", "via").agg(F.min("ready").alias("ready"))
+    out = out.select("*", spans("ready", "until")).join(second, ["via", "dst", "span"]).where("second_leaves >= ready and arrival <= until")
+    back = near.where("not outward").join(second, ["dst", "span"]).where("second_leaves >= at and arrival <= until and via <> src")
+    back = back.select("src", "dst", "at", "via", "second_leaves", "arrival", spans("at", "second_leaves")).join(first, ["src", "via", "span"]).where("first_leaves >= at and ready <= second_leaves")
+    both = out.select("src", "dst", "at", "arrival").unionByName(back.select("src", "dst", "at", "arrival"))
+    return both.groupBy("src", "dst", "at").agg(F.min("arrival").alias("arrival"))
+
+
 def rebookings(flights: DataFrame, scratch: Scratch) -> DataFrame:
     """How soon travellers of each cancelled flight can arrive on later flights, direct or with one change.
 
     Cancelled flights alike in airports and planned times are one row; ``flights`` counts
-    them. A change takes ``LEAST_CHANGE`` minutes at least, and no wait is too long. Of all
-    flights to an airport of change only the earliest arrival matters, so each
-    cancelled flight asks one question for every airport where its travellers could change.
+    them. A change takes ``LEAST_CHANGE`` minutes at least, and no wait is too long. Changes
+    are first looked for within ``FIRST_WINDOW`` minutes. Where nothing arrives by then, a
+    window ``WIDER`` times as long follows, until it holds all flights. So busy airports,
+    where a way on is soon found, never look through the flights of a year.
 
     ``new_arrival`` and ``changes`` are null where no later flights lead there.
     """
@@ -130,17 +155,28 @@ def rebookings(flights: DataFrame, scratch: Scratch) -> DataFrame:
     lost = scratch.save(timed.where("Cancelled = '1'").groupBy("src", "dst", "leaves", "arrives").agg(F.count("*").alias("flights")), "cancelled")
     open_ = F.coalesce(F.col("Cancelled") != "1", F.lit(True)) & F.coalesce(F.col("Diverted") != "1", F.lit(True))
     legs = scratch.save(timed.where(open_).select("src", "dst", "leaves", "arrives").distinct(), "legs")
-    routes = scratch.save(legs.select("src", "dst").distinct(), "routes")
 
     trips = lost.select("src", "dst", F.col("leaves").alias("at")).distinct()
-    changes = trips.join(routes.select("src", F.col("dst").alias("via")), "src").join(routes.select(F.col("src").alias("via"), "dst"), ["via", "dst"])
-    changes = scratch.save(changes.select("src", "via", "dst", "at"), "changes")
-    first = scratch.save(_earliest(trips.union(changes.select("src", F.col("via").alias("dst"), "at")), legs), "first")
-    ready = changes.join(first.select("src", F.col("dst").alias("via"), "at", (F.col("arrival") + LEAST_CHANGE).alias("ready")), ["src", "via", "at"])
-    ready = scratch.save(ready, "ready")
-    second = _earliest(ready.select(F.col("via").alias("src"), "dst", F.col("ready").alias("at")), legs)
-    second = ready.join(second.select(F.col("src").alias("via"), "dst", F.col("at").alias("ready"), "arrival"), ["via", "dst", "ready"])
-    found = first.join(trips, ["src", "dst", "at"], "left_semi").withColumn("changes", F.lit(0)).unionByName(second.select("src", "dst", "at", "arrival", F.lit(1).alias("changes")))
+    direct = _earliest(trips, legs).withColumnRenamed("arrival", "direct")
+    # An airport without flights has no row here, and then there is no change to look for.
+    leaving, coming = legs.groupBy("src").agg(F.count("*").alias("leaving")), legs.groupBy("dst").agg(F.count("*").alias("coming"))
+    trips = trips.join(direct, ["src", "dst", "at"], "left").join(leaving, "src", "left").join(coming, "dst", "left")
+    trips = scratch.save(trips.select("src", "dst", "at", "direct", (F.col("leaving") <= F.col("coming")).alias("outward")), "trips")
+
+    last = legs.agg(F.max("arrives")).first()[0]
+    waiting, window, changed = trips.where("outward is not null"), FIRST_WINDOW, []
+    while first := waiting.agg(F.min("at").alias("at")).where("at is not null").first():
+        # Only an earlier arrival than the direct flight's is worth a change.
+        end = F.col("at") + window
+        asked = waiting.withColumn("until", F.least(F.col("direct") - 1, end))
+        changed.append(scratch.save(_by_one_change(asked, legs, window), "changed"))
+        if first["at"] + window >= last:
+            break
+        late = waiting.where(F.col("direct").isNull() | (F.col("direct") - 1 > end))
+        waiting, window = scratch.save(late.join(changed[-1], ["src", "dst", "at"], "left_anti"), "waiting"), window * WIDER
+    found = trips.select("src", "dst", "at", F.col("direct").alias("arrival"), F.lit(0).alias("changes")).where("arrival is not null")
+    for some in changed:
+        found = found.unionByName(some.withColumn("changes", F.lit(1)))
     found = found.groupBy("src", "dst", F.col("at").alias("leaves")).agg(F.min(F.struct("arrival", "changes")).alias("best"))
 
     at_time = lambda minutes, name: F.timestamp_seconds(F.col(minutes) * 60).alias(name)

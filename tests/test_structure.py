@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from aeroplex.operators.communities import communities
 from aeroplex.operators.components import core_numbers, round_trip_groups
 from aeroplex.operators.cuts import critical_routes
 from aeroplex.operators.paths import betweenness
-from aeroplex.plans.timetable import aircraft_rotations, earliest_arrivals
+from aeroplex.plans.timetable import aircraft_rotations, earliest_arrivals, rebookings
 from aeroplex.session import Scratch
 from aeroplex.sources.sinks import read_json_array_text, replacing
 
@@ -205,6 +207,36 @@ def test_earliest_arrivals(spark, hour):
     assert {(r.flight_date.day, r.id): r.arrival for r in found} == expected and len(found) == len(expected)
 
 
+def _stored_rows(spark, scratch):
+    """Rows of each table that a scratch space holds."""
+    return [spark.read.parquet(folder).count() for folder in glob.glob(f"{scratch.root.removeprefix('file:')}/*")]
+
+
+def test_rebooking_looks_through_few_flights(spark):
+    """Airports with many ways between them: what is stored grows with the flights, not with trips times airports of change."""
+    rng = random.Random(5)
+    vias = [f"V{i:02}" for i in range(60)]
+    flight = lambda a, b, lost="0": (2008, rng.choice([1, 1, 1, 2, 12]), rng.randint(1, 28), a, b, f"{rng.randrange(22)}{rng.randrange(10, 60)}", f"{rng.randrange(1, 24)}{rng.randrange(10, 60)}", lost, "0")
+    rows = [f for v in vias for f in (flight("A", v), flight("A", v), flight(v, "B"), flight(v, "B"))]
+    rows += [flight("A", "B") for _ in range(3)] + [flight("A", "B", "1") for _ in range(110)] + [flight("B", "V00", "1"), flight("V01", "A", "1")]
+    frame = spark.createDataFrame(rows, "Year int, Month int, DayofMonth int, Origin string, Dest string, CRSDepTime string, CRSArrTime string, Cancelled string, Diverted string")
+
+    minute = lambda t: timedelta(minutes=int(t) // 100 * 60 + int(t) % 100)
+    timed = [(a, b, datetime(y, m, d) + minute(s), datetime(y, m, d) + minute(e) + timedelta(days=int(e) < int(s)), lost) for y, m, d, a, b, s, e, lost, _ in rows]
+    legs, expected = [f for f in timed if f[4] == "0"], {}
+    for a, b, departs, arrives, lost in timed:
+        if lost == "1":
+            ways = [(f[3], 0) for f in legs if f[:2] == (a, b) and f[2] >= departs]
+            ways += [(g[3], 1) for f in legs if f[0] == a and f[2] >= departs for g in legs if g[:2] == (f[1], b) and g[2] >= f[3] + timedelta(minutes=30)]
+            arrival, changes = min(ways, default=(None, None))
+            expected[a, b, str(departs), str(arrives)] = (arrival and str(arrival), changes)
+    scratch = Scratch(spark, "test")
+    found = rebookings(frame, scratch)
+    found = found.select(*(F.col(c).cast("string") if c in ("departs", "arrives", "new_arrival") else c for c in found.columns)).collect()
+    assert {(r.origin, r.dest, r.departs, r.arrives): (r.new_arrival, r.changes) for r in found} == expected
+    assert sum(_stored_rows(spark, scratch)) < 4 * len(rows)
+
+
 def test_commands_from_csv_twice_into_one_folder(spark, data_root, tmp_out):
     folder = os.path.join(data_root, "sf0.001")
     for _ in range(2):
