@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,31 +80,45 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("missed") / F.col("connections"))
 
 
+def _arrivals(start: str, hour: int):
+    def reached(day: pd.DataFrame) -> pd.DataFrame:
+        """Flies on from the airports reached so far until none is reached earlier."""
+        codes, ids = pd.factorize(pd.concat([day["src"], day["dst"]]))
+        src, dst = codes[: len(day)], codes[len(day) :]
+        leaves, arrives = day["leaves"].to_numpy("int64"), day["arrives"].to_numpy("int64")
+        never = np.iinfo("int64").max
+        arrival, ready = np.full(len(ids), never), np.where(ids == start, 60 * hour, never)
+        while True:
+            boarded = leaves >= ready[src]
+            found = arrival.copy()
+            np.minimum.at(found, dst[boarded], arrives[boarded])
+            earlier = (found < arrival) & (ids != start)
+            if not earlier.any():
+                break
+            arrival[earlier] = found[earlier]
+            ready[earlier] = found[earlier] + LEAST_CHANGE
+        known = arrival < never
+        return pd.DataFrame({"flight_date": day["flight_date"].iloc[0], "id": ids[known], "arrival": arrival[known]})
+
+    return reached
+
+
 def earliest_arrivals(flights: DataFrame, scratch: Scratch, start: str | None = None, hour: int = 0) -> DataFrame:
     """How early each airport can be reached from ``start`` on each date, with any number of changes.
 
     A traveller is at ``start`` from ``hour`` on and elsewhere needs ``LEAST_CHANGE``
     minutes to change. Without a start it is the airport that most flights leave, ties by
-    code. Each round flies on from the airports that were reached earlier than before.
+    code. Dates stand alone, so flights are shuffled once, by date, and a task searches one
+    day's flights at a time.
 
     Columns: ``flight_date``, ``id`` and ``arrival`` in minutes after the date's midnight.
     """
-    timed = planned_flights(flights)
+    timed = planned_flights(flights).select("flight_date", F.col("Origin").alias("src"), F.col("Dest").alias("dst"), "leaves", "arrives")
+    legs = scratch.save(timed, "legs")
     if start is None:
-        top = timed.groupBy("Origin").count().orderBy(F.desc("count"), "Origin").first()
-        start = top["Origin"] if top else ""
-    legs = scratch.save(timed.select("flight_date", F.col("Origin").alias("src"), F.col("Dest").alias("id"), "leaves", "arrives").distinct(), "legs")
-    first = legs.where((F.col("src") == start) & (F.col("leaves") >= 60 * hour))
-    earliest = lambda found: found.where(F.col("id") != start).groupBy("flight_date", "id").agg(F.min("arrives").alias("arrival"))
-    known = scratch.save(earliest(first).withColumn("new", F.lit(True)), "reached")
-    while not known.where("new").isEmpty():
-        ready = known.where("new").select("flight_date", F.col("id").alias("src"), (F.col("arrival") + LEAST_CHANGE).alias("ready"))
-        found = earliest(legs.join(ready, ["flight_date", "src"]).where("leaves >= ready")).withColumnRenamed("arrival", "found")
-        step = known.drop("new").join(found, ["flight_date", "id"], "full")
-        step = scratch.save(step.select("flight_date", "id", F.least("arrival", "found").alias("arrival"), F.coalesce(F.col("found") < F.col("arrival"), F.col("arrival").isNull()).alias("new")), "reached")
-        scratch.discard(known)
-        known = step
-    return known.select("flight_date", "id", F.col("arrival").cast("bigint").alias("arrival"))
+        top = legs.groupBy("src").count().orderBy(F.desc("count"), "src").first()
+        start = top["src"] if top else ""
+    return legs.groupBy("flight_date").applyInPandas(_arrivals(start, hour), "flight_date date, id string, arrival bigint")
 
 
 def _earliest(asked: DataFrame, legs: DataFrame) -> DataFrame:

@@ -212,6 +212,15 @@ def _stored_rows(spark, scratch):
     return [spark.read.parquet(folder).count() for folder in glob.glob(f"{scratch.root.removeprefix('file:')}/*")]
 
 
+def test_many_changes_store_flights_once(spark):
+    rows = [(2008, 1, 1, f"A{i:02}", f"A{i + 1:02}", f"{i}00", f"{i}20") for i in range(20)]
+    frame = spark.createDataFrame(rows, "Year int, Month int, DayofMonth int, Origin string, Dest string, CRSDepTime string, CRSArrTime string")
+    scratch = Scratch(spark, "test")
+    found = earliest_arrivals(frame, scratch, "A00").collect()
+    assert {r.id: r.arrival for r in found} == {f"A{i + 1:02}": 60 * i + 20 for i in range(20)}
+    assert _stored_rows(spark, scratch) == [20]
+
+
 def test_rebooking_looks_through_few_flights(spark):
     """Airports with many ways between them: what is stored grows with the flights, not with trips times airports of change."""
     rng = random.Random(5)
