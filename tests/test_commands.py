@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from aeroplex import jobs
 from aeroplex.functions.text import integer_text_exceeds
+from aeroplex.operators.graph import FlightGraph
 from aeroplex.plans import commands
 from aeroplex.plans import requests as requests_plan
-from aeroplex.plans.requests import PARAMS, route_map
+from aeroplex.plans.requests import PARAMS, request_batch_counts, route_map
+from aeroplex.session import checkpoint_dir
 from aeroplex.sources.sinks import read_json_array_text
 
 
@@ -126,3 +128,17 @@ def test_route_maps_take_more_tasks_for_more_flights(spark, data_root, tmp_out,
     parts = [len([p for p in os.listdir(f"{tmp_out}/{name}/route_maps/segments") if p.startswith("part-")]) for name in ("whole", "spread")]
     assert parts[0] == 1 and parts[1] > 4
     assert sorted(spread.collect()) == sorted(whole.collect())
+
+
+def test_only_asked_flights_are_counted(spark):
+    flights = [(2008, 1 + i % 12, 1 + i % 28, 1 + i % 7, f"A{i % 9}", f"B{i % 11}", str(i)) for i in range(3000)]
+    edges = spark.createDataFrame(flights, "Year int, Month int, DayofMonth int, DayOfWeek int, src string, dst string, Distance string")
+    airports = spark.createDataFrame([("A1", None, None, "NY", None, 0.0, 0.0)], "iata string, airport string, city string, state string, country string, latitude double, longitude double")
+    asked = [(1, "triplets", "2008", "2", "2", "", "ALL", "1000"), (2, "triplets", "", "3", "", "", "NY", ""), (3, "triplets", "", "3", "99999999999", "", "ALL", "")]
+    requests = spark.createDataFrame(asked, "request_id long, command string, year string, month string, day_of_month string, day_of_week string, state string, distance string")
+    root = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    found = {r.request_id: r.matched_flights for r in request_batch_counts(FlightGraph(edges, airports), requests).collect()}
+    assert found == {1: sum(f[1:3] == (2, 2) and int(f[6]) > 1000 for f in flights), 2: sum(f[1] == 3 and f[4] == "A1" for f in flights), 3: 0}
+    (folder,) = set(os.listdir(root)) - before
+    assert sum(spark.read.parquet(f"{root}/{folder}/{table}").count() for table in os.listdir(f"{root}/{folder}")) < 500
