@@ -34,21 +34,22 @@ def code_repairs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return unknown.withColumn("listed", tidy).join(listed, "listed", "left_semi")
 
 
-def repaired_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def repaired_flights(flights: DataFrame, airports: DataFrame, scratch: Scratch) -> DataFrame:
     """Flights with both endpoints, repaired; rows that are then equal appear once.
 
     A distance that can't be read becomes the route's most frequent one (the
-    lower one at a tie), or null if it has none.
+    lower one at a tie), or null if it has none. Code repairs are few and stored first, so
+    that Spark knows their size: flights are shuffled by route alone.
     """
     rows = flights.where("Origin is not null and Dest is not null")
-    repairs = code_repairs(rows, airports)
+    repairs = scratch.save(code_repairs(rows, airports), "repairs")
     for end in ("Origin", "Dest"):
         rows = (rows.join(repairs.withColumnRenamed("code", end), end, "left")
                 .withColumn(end, F.coalesce("listed", end)).drop("listed"))
     rows = rows.withColumn("miles", readable_distance(F.col("Distance")))
     usual = (rows.where("miles is not null").groupBy("Origin", "Dest", "miles").count()
              .groupBy("Origin", "Dest").agg(F.max(F.struct("count", (-F.col("miles")).alias("less"))).alias("usual")))
-    rows = (rows.join(usual, ["Origin", "Dest"], "left")
+    rows = (rows.join(usual.hint("shuffle_hash"), ["Origin", "Dest"], "left")
             .withColumn("Distance", F.coalesce("miles", -F.col("usual.less")).cast("string"))
             .withColumn("DayOfWeek", F.coalesce(iso_weekday(flight_date()), "DayOfWeek")))
     return rows.select(*FLIGHT_COLUMNS).distinct()
@@ -75,7 +76,7 @@ def repaired_airports(flights: DataFrame, airports: DataFrame, scratch: Scratch)
     Flights are first summed up by route and distance. An airport's neighbours are at most
     as many as there are airports, so one task can hold them.
     """
-    legs = repaired_flights(flights, airports).groupBy("Origin", "Dest", F.col("Distance").cast("int").alias("miles")).agg(F.count("*").alias("flights"))
+    legs = repaired_flights(flights, airports, scratch).groupBy("Origin", "Dest", F.col("Distance").cast("int").alias("miles")).agg(F.count("*").alias("flights"))
     legs = scratch.save(legs, "legs")
     codes = airports.where("iata is not null").select(F.col("iata").alias("code")).union(vertex_ids(legs.select(F.col("Origin").alias("src"), F.col("Dest").alias("dst")))).distinct()
     valid = "latitude between -90 and 90 and longitude between -180 and 180 and not (latitude = 0 and longitude = 0)"

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from aeroplex import jobs
 from aeroplex.operators.filters import RouteFilter
+from aeroplex.plans.repair import repaired_flights
 from aeroplex.plans.reports import flight_quality_report
 from aeroplex.plans.routemaps import filtered_triplets
 from aeroplex.schemas import AIRPORT_SCHEMA, FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from aeroplex.session import Scratch
+from aeroplex.sources.tables import read_airport_master, read_flights
 
 
 def _plan(df) -> str:
@@ -87,3 +93,15 @@ def test_repeated_rows_are_found_by_hash(spark):
     assert report.where("rule = 'repeated_row'").first()["rows"] == 1
     shuffled = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
     assert shuffled and not any("LateAircraftDelay" in line for line in shuffled)
+
+
+def test_repairs_shuffle_flights_by_route_alone(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        fixed = repaired_flights(read_flights(spark, folder), read_airport_master(spark, folder), Scratch(spark, "test"))
+        plan = fixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
