@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeroplex.session import shuffles_freed
+
 
 def scratch(spark: SparkSession) -> str:
     """A new folder name below ``spark.checkpoint.dir``, which every executor can read.
@@ -24,21 +26,6 @@ def scratch(spark: SparkSession) -> str:
     return f"{base}/{uuid.uuid4().hex}"
 
 
-#: With it, Spark deletes a query's shuffle files when the query ends, not when its plan happens to be collected as garbage.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Queries that end inside leave no shuffle files. Only for results that are written: nothing else may read their shuffles again."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
-
-
 def stored(frame: DataFrame) -> DataFrame:
     """The rows written as Parquet to shared storage and read back.
 

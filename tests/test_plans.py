@@ -95,6 +95,21 @@ def test_repeated_rows_are_found_by_hash(spark):
     assert shuffled and not any("LateAircraftDelay" in line for line in shuffled)
 
 
+def _shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().toString()
+    return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", files))
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    before = _shuffle_files(spark)
+    rows = Scratch(spark, "test").save(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts")
+    until = time.monotonic() + 20
+    while _shuffle_files(spark) - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not _shuffle_files(spark) - before
+    assert rows.count() == 7
+
+
 def test_repairs_shuffle_flights_by_route_alone(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
