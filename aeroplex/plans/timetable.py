@@ -14,6 +14,8 @@ from aeroplex.session import Scratch
 DAY = 1440
 #: Minutes between two flights for which changing is planned.
 LEAST_CHANGE, MOST_CHANGE = 30, 180
+#: Flights whose connections one task counts at a time, and a minute that no real time reaches.
+AT_ONCE, NEVER = 100_000, 1 << 60
 #: Minutes within which a change of flight is looked for at first, and how many times longer each next window is.
 FIRST_WINDOW, WIDER = 480, 6
 
@@ -49,6 +51,51 @@ def midnight() -> Column:
     return F.datediff("flight_date", F.lit("1970-01-01").cast("date")).cast("long") * DAY
 
 
+def weights_within(values: np.ndarray, weights: np.ndarray, first: np.ndarray, last: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """For each i, the total weight of those among ``values[first[i]:last[i]]`` that are at most ``most[i]``.
+
+    Goes through the bits of the values' ranks, highest first. Values with a 0 there move
+    before those with a 1, so each range stays one range, and no pair is ever looked at.
+    """
+    known = np.unique(values)
+    rank, limit = np.searchsorted(known, values), np.searchsorted(known, most, "right")
+    found = np.zeros(len(most), "int64")
+    for bit in reversed(range(len(known).bit_length())):
+        low, over = rank >> bit & 1 == 0, limit >> bit & 1 == 1
+        lows, weight = (np.concatenate(([0], np.cumsum(x))) for x in (low, np.where(low, weights, 0)))
+        found += np.where(over, weight[last] - weight[first], 0)
+        first, last = (np.where(over, lows[-1] + at - lows[at], lows[at]) for at in (first, last))
+        order = np.concatenate((np.flatnonzero(low), np.flatnonzero(~low)))
+        rank, weights = rank[order], weights[order]
+    return found
+
+
+def _connections(part: pd.DataFrame) -> pd.DataFrame:
+    """Connections of each airport at some days, and how many of them were kept.
+
+    All pairs of flights in and out are counted, less those that lead back to where they began.
+    """
+    ids, names = pd.factorize(part["id"])
+    here = pd.factorize(ids * (np.int64(part["day"].max()) - part["day"].min() + 1) + part["day"].to_numpy() - part["day"].min())[0]
+    others = pd.factorize(part["other"])[0]
+    back = pd.factorize(here * np.int64(len(part)) + others)[0]
+    lands, n = part["lands"].to_numpy(), part["n"].to_numpy()
+    # Minutes of the day, so that different days share few values; planned ones are moved to 0 or more.
+    real, minute = (part[c].to_numpy() - part["day"].to_numpy() * DAY for c in ("real", "planned"))
+    minute = minute + MOST_CHANGE
+    connections, kept = np.zeros(len(names), "int64"), np.zeros(len(names), "int64")
+    for place, sign in ((here, 1), (back, -1)):
+        at = place * np.int64(2 * DAY) + minute
+        into = np.flatnonzero(lands)[np.argsort(at[lands], kind="stable")]
+        out = np.flatnonzero(~lands)
+        first, last = np.searchsorted(at[into], at[out] - MOST_CHANGE), np.searchsorted(at[into], at[out] - LEAST_CHANGE, "right")
+        out, first, last = (x[last > first] for x in (out, first, last))
+        weight = np.concatenate(([0], np.cumsum(n[into])))
+        np.add.at(connections, ids[out], sign * n[out] * (weight[last] - weight[first]))
+        np.add.at(kept, ids[out], sign * n[out] * weights_within(real[into], n[into], first, last, real[out] - LEAST_CHANGE))
+    return pd.DataFrame({"id": names, "connections": connections, "kept": kept})
+
+
 def missed_connections(flights: DataFrame) -> DataFrame:
     """Planned connections of each airport and those that delays, cancellations and diversions broke.
 
@@ -56,28 +103,33 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     planned to leave ``LEAST_CHANGE`` to ``MOST_CHANGE`` minutes after it arrives. It is
     missed if either doesn't take place or less than ``LEAST_CHANGE`` minutes were left.
 
-    Flights alike in all this are counted first. They meet by airport and a span of time
-    as long as the window, so a hub's flights are spread over as many tasks as it has spans.
+    Flights alike in all this are counted first. They meet by airport and day of departure.
+    There they are put in order and counted, not paired, so the work grows with the
+    flights of a hub and not with their square. A task takes about ``AT_ONCE`` flights.
     """
-    timed = planned_flights(flights)
     day = midnight()
     set_aside = F.coalesce(F.col("Cancelled") == "1", F.lit(False))
     lost = set_aside | F.coalesce(F.col("Diverted") == "1", F.lit(False))
-    side = lambda airport, other, planned, delay, void: (
-        timed.select(F.col(airport).alias("id"), F.col(other).alias("other"), (day + F.col(planned)).alias("planned"), F.when(~void, day + F.col(planned) + _delay(delay)).alias("real"))
-        .groupBy("id", "other", "planned", "real").agg(F.count("*").alias("n")))
-    width = MOST_CHANGE - LEAST_CHANGE + 1
-    span = lambda minute: F.floor(minute / width)
-    into = side("Dest", "Origin", "arrives", "ArrDelay", lost)
-    into = into.withColumn("span", F.explode(F.sequence(span(F.col("planned") + LEAST_CHANGE), span(F.col("planned") + MOST_CHANGE))))
-    out = side("Origin", "Dest", "leaves", "DepDelay", set_aside).withColumn("span", span(F.col("planned")))
-    named = lambda frame, name: frame.select("id", "span", *(F.col(c).alias(f"{name}_{c}") for c in ("other", "planned", "real", "n")))
-    met = named(into, "into").join(named(out, "out"), ["id", "span"]).where("into_other <> out_other")
-    met = met.where((F.col("out_planned") - F.col("into_planned")).between(LEAST_CHANGE, MOST_CHANGE))
-    both = F.col("into_n") * F.col("out_n")
-    kept = F.coalesce(F.col("out_real") - F.col("into_real") >= LEAST_CHANGE, F.lit(False))
-    counts = met.groupBy("id").agg(F.sum(both).alias("connections"), F.sum(F.when(kept, 0).otherwise(both)).alias("missed"))
-    return counts.withColumn("share", F.col("missed") / F.col("connections"))
+    # A flight that doesn't take place arrives after, and leaves before, all others.
+    real = lambda planned, delay, void, never: F.when(void, never).otherwise(day + F.col(planned) + _delay(delay))
+    alike = planned_flights(flights).select(
+        "Origin", "Dest", (day + F.col("leaves")).alias("leaves"), (day + F.col("arrives")).alias("arrives"),
+        real("leaves", "DepDelay", set_aside, -NEVER).alias("left"), real("arrives", "ArrDelay", lost, NEVER).alias("landed"))
+    alike = alike.groupBy(*alike.columns).agg(F.count("*").alias("n"))
+
+    date = lambda minute: F.floor(minute / DAY)
+    side = lambda lands, airport, other, planned, real, on: F.struct(
+        F.lit(lands).alias("lands"), F.col(airport).alias("id"), F.col(other).alias("other"), F.col(planned).alias("planned"), F.col(real).alias("real"), on.alias("day"))
+    soon, late = date(F.col("arrives") + LEAST_CHANGE), date(F.col("arrives") + MOST_CHANGE)
+    into = lambda on: side(True, "Dest", "Origin", "arrives", "landed", on)
+    sides = F.array(side(False, "Origin", "Dest", "leaves", "left", date(F.col("leaves"))), into(soon), F.when(late > soon, into(late)))
+    met = alike.select("n", F.explode(sides).alias("side")).where("side is not null").select("n", "side.*")
+    parts = flights.count() // AT_ONCE + 1
+    met = met.withColumn("part", F.pmod(F.xxhash64("id", "day"), F.lit(parts)))
+    counts = met.groupBy("part").applyInPandas(_connections, "id string, connections bigint, kept bigint")
+    counts = counts.groupBy("id").agg(F.sum("connections").alias("connections"), F.sum("kept").alias("kept")).where("connections > 0")
+    missed = F.col("connections") - F.col("kept")
+    return counts.select("id", "connections", missed.alias("missed"), (missed / F.col("connections")).alias("share"))
 
 
 def _arrivals(start: str, hour: int):

@@ -17,7 +17,7 @@ from aeroplex.operators.communities import communities
 from aeroplex.operators.components import core_numbers, round_trip_groups
 from aeroplex.operators.cuts import critical_routes
 from aeroplex.operators.paths import betweenness
-from aeroplex.plans.timetable import aircraft_rotations, earliest_arrivals, rebookings
+from aeroplex.plans.timetable import aircraft_rotations, earliest_arrivals, missed_connections, rebookings
 from aeroplex.session import Scratch
 from aeroplex.sources.sinks import read_json_array_text, replacing
 
@@ -269,3 +269,29 @@ def test_failed_run_leaves_the_earlier_export(spark, tmp_out):
     with pytest.raises(RuntimeError), replacing(spark, path):
         raise RuntimeError("the run fails half-way")
     assert spark.read.parquet(path).count() == 3
+
+
+def test_missed_connections_are_counted_without_pairs(spark):
+    # Made-up flights of a busy hub around midnight, some repeated.
+    rng = random.Random(4)
+    flights = []
+    for k in range(500):
+        way = ("HUB", f"A{k % 7}") if rng.random() < 0.5 else (f"A{k % 7}", "HUB")
+        leaves, lasts = rng.randrange(1440), rng.randrange(30, 300)
+        flights.append((*way, rng.randint(1, 3), leaves, leaves + lasts, *(rng.choice(["NA", "0", "-9", "45", "170", "99999999999999999999"]) for _ in "io"), *(rng.choice("00001") for _ in "cd")))
+    flights += flights[:40]
+    hhmm = lambda minute: str(minute % 1440 // 60 * 100 + minute % 60)
+    rows = [("2008", "2", str(day), hhmm(a), hhmm(b), src, dst, late_out, late_in, c, d) for src, dst, day, a, b, late_out, late_in, c, d in flights]
+    table = spark.createDataFrame(rows, "Year string, Month string, DayofMonth string, CRSDepTime string, CRSArrTime string, Origin string, Dest string, DepDelay string, ArrDelay string, Cancelled string, Diverted string")
+
+    late = lambda text: 0 if text == "NA" else int(text)
+    expected = defaultdict(lambda: [0, 0])
+    for src, via, day, _, lands, _, late_in, c, d in flights:
+        for start, dst, on, leaves, _, late_out, _, gone, _ in flights:
+            wait = on * 1440 + leaves - day * 1440 - lands
+            if via == start and src != dst and 30 <= wait <= 180:
+                expected[via][0] += 1
+                expected[via][1] += "1" in (c, d, gone) or wait + max(-10**12, min(10**12, late(late_out))) - max(-10**12, min(10**12, late(late_in))) < 30
+    found = missed_connections(table)
+    assert {r.id: [r.connections, r.missed] for r in found.collect()} == expected and expected["HUB"][1] > 1000
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
