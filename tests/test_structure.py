@@ -17,6 +17,7 @@ from aeroplex.operators.communities import communities
 from aeroplex.operators.components import core_numbers, round_trip_groups
 from aeroplex.operators.cuts import critical_routes
 from aeroplex.operators.paths import betweenness
+from aeroplex.plans import hubs
 from aeroplex.plans.timetable import aircraft_rotations, earliest_arrivals, missed_connections, rebookings
 from aeroplex.session import Scratch
 from aeroplex.sources.sinks import read_json_array_text, replacing
@@ -295,3 +296,17 @@ def test_missed_connections_are_counted_without_pairs(spark):
     found = missed_connections(table)
     assert {r.id: [r.connections, r.missed] for r in found.collect()} == expected and expected["HUB"][1] > 1000
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_hub_reach_in_small_tables(spark, monkeypatch):
+    monkeypatch.setattr(hubs, "ROUTES", 40)
+    monkeypatch.setattr(hubs, "TABLE", 64)
+    rows = [r for r in set(_routes(6, 40, 150)) if r[0] != r[1]]
+    ways = defaultdict(set)
+    for a, b in rows:
+        ways[a].add(b)
+    found = hubs.hub_connectivity(spark.createDataFrame([(*r, 1) for r in rows], "src string, dst string, flights bigint"), Scratch(spark, "test"))
+    paths = {h: sum(a != b for a, via in rows if via == h for b in ways[h]) for h in {b for _, b in rows}}
+    expected = {h: (len(set().union(ways[h], *(ways[v] for v in ways[h])) - {h}), n) for h, n in paths.items() if n}
+    assert {r.id: (r.reachable, r.paths) for r in found.collect()} == expected
+    assert "bitmap" not in found._jdf.queryExecution().optimizedPlan().toString()
