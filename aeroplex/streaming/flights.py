@@ -23,7 +23,7 @@ from aeroplex.operators.ranking import rank_by_value
 from aeroplex.plans.routemaps import TRIPLET_COLUMNS
 from aeroplex.schemas import FLIGHT_SCHEMA
 from aeroplex.session import Scratch
-from aeroplex.streaming.sinks import UpsertLog
+from aeroplex.streaming.sinks import UpsertLog, path_exists
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -95,23 +95,35 @@ def late_flight_drop(spark: SparkSession, source: str, state_dir: str, lateness:
                      trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily route counts by flight date, closing a day once rows are ``lateness`` past it.
 
-    The watermark trails the latest flight date seen by ``lateness``. Counts
-    of open days are updated as rows arrive; once the watermark passes a
-    day's end its state is dropped and rows arriving for it are discarded,
-    so the stored counts of a closed day never change again.
+    A day is closed when an earlier batch had flights ``lateness`` after it; days up to
+    1970-01-01 always are. Rows that arrive for a closed day are discarded, so its counts
+    never change again.
+
+    Each batch adds its own counts to a table, and they are summed when it is read. So
+    nothing is kept in memory between batches but the latest date, however many routes
+    are flown on the open days. A batch that is repeated replaces its own folders.
     """
+    root = f"{state_dir.rstrip('/')}/late_flight_drop"
     edges = flight_edges(read_flight_stream(spark, source, max_files_per_trigger))
-    timed = (edges.select("src", "dst", flight_date().alias("d"))
-             .where(F.col("d").isNotNull())
-             .withColumn("ts", F.col("d").cast("timestamp"))
-             .withWatermark("ts", lateness))
-    daily = (timed.groupBy("ts", "src", "dst")
-             .agg(F.count(F.lit(1)).alias("flights"))
-             .select(F.to_date("ts").alias("flight_date"), "src", "dst", "flights"))
-    log = UpsertLog(spark, f"{state_dir.rstrip('/')}/late_flight_drop/result", ["flight_date", "src", "dst"],
-                    ["flights"], "flight_date date, src string, dst string, flights bigint")
-    _upsert_stream(daily, log, state_dir, "late_flight_drop", trigger)
-    return log.current()
+    dated = edges.select(flight_date().alias("flight_date"), "src", "dst").where(F.col("flight_date").isNotNull())
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        closed = 0  # seconds since 1970
+        if path_exists(session, f"{root}/latest"):
+            earlier = session.read.schema("latest date, batch_id bigint").parquet(f"{root}/latest").where(F.col("batch_id") < batch_id)
+            late = F.max("latest").cast("timestamp") - F.lit(lateness).cast("interval")
+            closed = earlier.agg(F.greatest(F.lit(closed), late.cast("long"))).first()[0]
+        counts = batch.where(F.col("flight_date").cast("timestamp").cast("long") > closed).groupBy("flight_date", "src", "dst").agg(F.count(F.lit(1)).alias("flights"))
+        counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+        added = session.read.schema(counts.schema).parquet(f"{root}/counts/batch_id={batch_id}")
+        added.agg(F.max("flight_date").alias("latest")).write.mode("overwrite").parquet(f"{root}/latest/batch_id={batch_id}")
+
+    _run(dated.writeStream.option("checkpointLocation", f"{root}/batches").foreachBatch(add).trigger(**trigger).start(), trigger)
+    schema = "flight_date date, src string, dst string, flights bigint"
+    if not path_exists(spark, f"{root}/counts"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/counts").groupBy("flight_date", "src", "dst").agg(F.sum("flights").alias("flights"))
 
 
 def triplet_filter(spark: SparkSession, source: str, airport_master: DataFrame, flt: RouteFilter,
