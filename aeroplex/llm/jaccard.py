@@ -8,12 +8,12 @@ common to both. A small set has few such subsets, and a shared one proves the
 link.
 
 *Heavy* sets are found by inverted lists. In any fixed order of all shingles, two
-linked sets have one in common among the first few of each. Shingles that a sample
-shows to be widespread come last in that order, so that a passage known to
-thousands of documents doesn't bring them together; the order changes the work,
-never the result. Sets that have most of their listed shingles in common with one
-other are compared as a family, by matrix products of bounded size; pairs that
-share a shingle across two families are compared singly.
+linked sets have one in common among the first few of each, with enough shingles after
+it in both. Shingles that a sample shows to be widespread come last in that order, so
+that a passage known to thousands of documents doesn't bring them together; the order
+changes the work, never the result. Sets that have most of their listed shingles in
+common with one other are compared as a family, by matrix products of bounded size;
+pairs that share a shingle across two families are compared singly.
 
 The largest light size is the one that costs the fewest rows, judged by the sizes
 that occur.
@@ -145,7 +145,7 @@ def hash_of(total: int, tag: int) -> int:
 
 
 def _listed_rows(size: int, percent: int, limit: int, widespread):
-    """The first shingles of every set that a heavy one can be linked with."""
+    """The first shingles of every set that a heavy one can be linked with, and how many there are from each on."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,9 +154,12 @@ def _listed_rows(size: int, percent: int, limit: int, widespread):
                 cut = _bounds(text, len(block))
                 n = np.diff(cut)
                 first = np.where(100 * n >= percent * (limit + 1), n - -(-percent * n // 100) + 1, 0)
-                kept = np.arange(len(text)) - cut[text] < first[text]
+                at = np.arange(len(text)) - cut[text]
+                kept = at < first[text]
+                of, rest = text[kept], (n[text] - at)[kept]
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(hashes[kept]), batch.column(0).take(pa.array(block.first + text[kept])), pa.array(n[text[kept]].astype(np.int32))], names=["shingle", "id", "n"]
+                    [_signed(hashes[kept]), batch.column(0).take(pa.array(block.first + of)), pa.array(n[of].astype(np.int32)), pa.array(rest.astype(np.int32))],
+                    names=["shingle", "id", "n", "rest"],
                 )
 
     return rows
@@ -254,7 +257,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     widespread = spark.sparkContext.broadcast(np.sort(np.array([r.shingle for r in common.toLocalIterator()], np.int64).view(U64)))
 
     recurring = lambda rows: rows.join(rows.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi")
-    with lent(docs.mapInArrow(_listed_rows(size, percent, limit, widespread), "shingle long, id long, n int").join(firsts.select("id"), "id", "left_semi")) as listed:
+    with lent(docs.mapInArrow(_listed_rows(size, percent, limit, widespread), "shingle long, id long, n int, rest int").join(firsts.select("id"), "id", "left_semi")) as listed:
         listed = stored(recurring(listed))
 
     nearest = listed.join(listed.groupBy("shingle").agg(F.min("id").alias("b")), "shingle").groupBy("id", "b").count()
@@ -272,8 +275,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     placed = listed.join(families.select("id", "family"), "id", "left").withColumn("family", F.coalesce("family", "id"))
     mixed_lists = placed.groupBy("shingle").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x < y").select("shingle")
     placed = stored(placed.join(mixed_lists, "shingle", "left_semi"))
-    a, b = (placed.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "family"))) for side in "ab")
-    pairs = a.join(b, "shingle").where(f"family_a < family_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    a, b = (placed.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "rest", "family"))) for side in "ab")
+    # Two linked sets share nothing before their first common shingle, so enough must be left from there on.
+    pairs = a.join(b, "shingle").where(f"family_a < family_b and {100 + percent} * least(rest_a, rest_b) >= {percent} * (n_a + n_b)")
     # Links of light sets rest on a hash of what they share, so their texts are compared too.
     pairs = stored(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).union(light).distinct())
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()

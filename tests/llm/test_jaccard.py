@@ -3,9 +3,11 @@
 import random
 import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from aeroplex.llm import jaccard
@@ -63,3 +65,10 @@ def test_pairs_are_compared_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(linked) == 9000 and peak < 10_000_000
+
+
+def test_lists_tell_what_is_left_of_a_set():
+    # A made-up text of 43 words has 40 shingles of four.
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([" ".join(map(str, range(43)))])], names=["id", "text"])
+    listed = next(jaccard._listed_rows(4, 85, 0, SimpleNamespace(value=None))(iter([batch]))).to_pydict()
+    assert listed["n"] == [40] * 7 and listed["rest"] == [40, 39, 38, 37, 36, 35, 34]
